@@ -29,7 +29,7 @@ def ledger_amount_parsed(col: Column | str) -> Column:
     """Ledger rule; NULL when the text is not a readable number."""
     c = F.col(col) if isinstance(col, str) else col
     text = _comma_as_point(strip_ws(c))
-    return F.when(text.rlike(_READABLE), F.try_cast(text, AMOUNT_TYPE))
+    return F.when(text.rlike(_READABLE), text.try_cast(AMOUNT_TYPE))
 
 
 def ledger_amount(col: Column | str) -> Column:
@@ -41,7 +41,7 @@ def workbook_text_amount(col: Column | str) -> Column:
     """Text cells of workbooks: every dot dropped, a comma becomes the point; else 0."""
     c = F.col(col) if isinstance(col, str) else col
     text = F.replace(F.replace(strip_ws(c), F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    return F.coalesce(F.when(text.rlike(_READABLE), F.try_cast(text, AMOUNT_TYPE)), F.lit(0).cast(AMOUNT_TYPE))
+    return F.coalesce(F.when(text.rlike(_READABLE), text.try_cast(AMOUNT_TYPE)), F.lit(0).cast(AMOUNT_TYPE))
 
 
 def loader_charset_ok(col: Column | str) -> Column:
@@ -54,4 +54,4 @@ def loader_amount(col: Column | str) -> Column:
     """Loader rule: comma means decimal comma; NULL when unreadable (such as ``1.2.3``)."""
     c = F.col(col) if isinstance(col, str) else col
     text = _comma_as_point(c)
-    return F.when(loader_charset_ok(c) & text.rlike(_LOADER_READABLE), F.try_cast(text, AMOUNT_TYPE))
+    return F.when(loader_charset_ok(c) & text.rlike(_LOADER_READABLE), text.try_cast(AMOUNT_TYPE))

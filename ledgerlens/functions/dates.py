@@ -12,6 +12,6 @@ def registry_date(col: Column | str) -> Column:
     No trimming: a date with a time, single-digit parts or an impossible day gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    iso = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
-    br = F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(c, F.lit("dd/MM/yyyy")))
+    iso = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+    br = F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(c, "dd/MM/yyyy"))
     return F.coalesce(iso, br)
