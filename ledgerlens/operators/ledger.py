@@ -195,3 +195,20 @@ def consolidate_quarters(lines: DataFrame, registry: DataFrame, n: int = 3) -> D
     totals = period_totals_latest(lines, n)
     named = apply_canonical_names(attach_registry(totals, registry), registry)
     return named.select("cnpj", "razao_social", "trimestre", "ano", "valor_despesas")
+
+
+def consolidate_statements(statements: DataFrame, periods: DataFrame, registry: DataFrame) -> DataFrame:
+    """Claims totals of freshly read statement rows for the given periods, named from the registry.
+
+    ``statements`` are rows read from raw files (``source_path, ano, trimestre, reg_ans,
+    descricao, vl_saldo_final``), each a distinct data line, so nothing is de-duplicated.
+    ``periods`` holds the chosen ``(ano, trimestre)`` rows and is broadcast.
+    """
+    from .registry import apply_canonical_names, attach_registry
+
+    recent = statements.join(F.broadcast(periods), ["ano", "trimestre"], "left_semi")
+    totals = (claims_filter(recent)
+              .groupBy(registration_key().alias("reg_ans"), "ano", "trimestre")
+              .agg(F.sum("vl_saldo_final").cast(AMOUNT_TYPE).alias("valor_despesas")))
+    named = apply_canonical_names(attach_registry(totals, registry), registry)
+    return named.select("cnpj", "razao_social", "trimestre", "ano", "valor_despesas")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 MEMBER_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -56,6 +58,7 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def expand_archives(files: DataFrame) -> DataFrame:
     """Member rows plus one status row per unreadable or empty archive (``status`` column)."""
+    ship_package(files.sparkSession)
     zips = files.where(F.lower("path").endswith(".zip")).select("path", "content")
     return zips.mapInPandas(_expand, MEMBER_SCHEMA)
 

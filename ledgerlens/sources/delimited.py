@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from ..functions import ledger_amount
 from ..functions.headers import SEPARATORS, assign_roles, choose_layout, norm_key, split_header
+from ..session import ship_package
 
 # A record: runs of ordinary characters and complete quoted strings (which may span
 # lines); a stray quote with no partner is kept as a plain character.
@@ -85,6 +86,7 @@ def decoded(files: DataFrame) -> DataFrame:
 
 def profiled(files: DataFrame) -> DataFrame:
     """Decoded files with their layout (NULL separator when no separator fits)."""
+    ship_package(files.sparkSession)
     dec = decoded(files)
     return dec.withColumn("layout", _layout_udf(F.try_element_at("records", F.lit(1))))
 
@@ -143,6 +145,7 @@ def _header_fields_udf(header: pd.Series, sep: pd.Series) -> pd.Series:
 
 def harmonize_headers(files: DataFrame) -> DataFrame:
     """Header fields of every readable text file with their key and assigned role."""
+    ship_package(files.sparkSession)
     prof = profiled(files).where(F.col("layout.separator").isNotNull())
     fields = _header_fields_udf(F.try_element_at("records", F.lit(1)), F.col("layout.separator"))
     return prof.select("path", F.explode(fields).alias("h")).select("path", "h.pos", "h.name", "h.norm_key", "h.role")

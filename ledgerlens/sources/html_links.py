@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 
 class _AnchorCollector(HTMLParser):
     def __init__(self):
@@ -47,5 +49,6 @@ def _anchors_udf(html: pd.Series) -> pd.Series:
 
 def listing_links(pages: DataFrame) -> DataFrame:
     """One row per kept link: ``url, pos, href`` with ``pos`` counting from 1 per page."""
+    ship_package(pages.sparkSession)
     exploded = pages.select("url", F.posexplode(_anchors_udf(F.col("html"))).alias("p0", "href"))
     return exploded.select("url", (F.col("p0") + 1).cast("int").alias("pos"), "href")

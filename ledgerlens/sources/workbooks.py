@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ..functions import AMOUNT_TYPE, workbook_text_amount
 from ..functions.headers import role_positions
+from ..session import ship_package
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -158,6 +159,7 @@ def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def workbook_rows(files: DataFrame) -> DataFrame:
     """Raw statement rows of every ``.xlsx`` row of ``files`` (``path, content``), with status rows."""
+    ship_package(files.sparkSession)
     books = files.where(F.lower("path").endswith(".xlsx")).select("path", "content")
     return books.mapInPandas(_read_batches, ROW_SCHEMA)
 
