@@ -35,8 +35,14 @@ def eligible_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source_path, line_no); copies of a line are identical, so any one is kept."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per (source_path, line_no).
+
+    Copies of a line are identical rows, so a ``distinct`` over columns derived from the
+    line keeps exactly one row per line. It plans as a hash aggregate on the grouping
+    keys alone (partial on the map side), where ``dropDuplicates`` on the key would
+    carry ``first()`` buffers for the string columns and fall back to sorting.
+    """
+    return lines.distinct()
 
 
 def claims_filter(lines: DataFrame) -> DataFrame:
