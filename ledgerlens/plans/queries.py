@@ -361,6 +361,10 @@ def ledger_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ledger_ingest_files(_t(spark, folder).ledger_files)
 
 
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_report(_t(spark, folder).ledger_files)
+
+
 def ledger_union(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return ingest.ledger_union(t.ledger_lines, t.ledger_files)
