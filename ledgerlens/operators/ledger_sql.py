@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the statement-line queries."""
 
-from .rules_sql import (blank_null, claims, data_file, ledger_amount, ledger_amount_parsed, ledger_lines_cte,
-                        path_quarter, path_year, strip_ws)
+from .rules_sql import (claims, data_file, ledger_amount_parsed, ledger_lines_cte, path_quarter, path_year,
+                        registry_date, strip_ws)
 
 NORMALIZE_AMOUNTS_SQL = f"""
 SELECT source_path, line_no, vl_saldo_final AS raw,
@@ -37,7 +37,6 @@ canon AS (
 
 
 def _canon() -> str:
-    from .rules_sql import registry_date
     return _CANON.format(date=registry_date("data_registro_ans"), name_trim=strip_ws("razao_social"))
 
 
@@ -95,5 +94,3 @@ FROM l WHERE reg_ans IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM operator_registry r WHERE r.registro_operadora = l.reg_ans)
 GROUP BY reg_ans
 """
-
-__all__ = ["ledger_amount", "blank_null"]
