@@ -128,14 +128,19 @@ def ranked_aggregates(summaries: DataFrame) -> DataFrame:
     return ranked.select("rank", "razao_social", "uf", "total_despesas", "media_despesas", "desvio_padrao_despesas")
 
 
-def operators_page(operators: DataFrame, page: int = 1, limit: int = 10) -> DataFrame:
-    """One page of operators ordered by legal name (ties by cnpj), numbered by position."""
+def operators_page(operators: DataFrame, page: int = 1, limit: int = 10, collation: str | None = None) -> DataFrame:
+    """One page of operators ordered by legal name (ties by cnpj), numbered by position.
+
+    Names sort by code point; ``collation`` (for example ``"pt"``) sorts them by a
+    language's rules instead.
+    """
     if page < 1:
         raise ValueError("page must be at least 1")
     if not 1 <= limit <= 100:
         raise ValueError("limit must be between 1 and 100")
     rows = operators.select("cnpj", "razao_social", "modalidade", "uf")
-    paged = top_k(rows, [F.asc("razao_social"), F.asc("cnpj")], limit, rank_col="pos", offset=(page - 1) * limit)
+    name = F.col("razao_social") if collation is None else F.collate(F.col("razao_social"), collation)
+    paged = top_k(rows, [name.asc(), F.asc("cnpj")], limit, rank_col="pos", offset=(page - 1) * limit)
     return paged.select("pos", "cnpj", "razao_social", "modalidade", "uf")
 
 

@@ -49,16 +49,22 @@ def _dated_first_key(date_col: Column, tie_cols: list[Column]) -> Column:
     return F.struct(*fields)
 
 
-def registry_latest(registry: DataFrame) -> DataFrame:
-    """One row per digits-only CNPJ; the latest registration date wins and undated counts as latest.
+def _order_key(date_col: Column, tie_cols: list[Column], undated_wins: bool) -> Column:
+    return _undated_first_key(date_col, tie_cols) if undated_wins else _dated_first_key(date_col, tie_cols)
 
+
+def registry_latest(registry: DataFrame, undated_wins: bool = True) -> DataFrame:
+    """One row per digits-only CNPJ; the latest registration date wins.
+
+    By default an undated row counts as the latest (the enrichment rule); with
+    ``undated_wins=False`` it ranks below every date (the loader rule).
     Ties: greater registration, then the remaining columns as written, greater first.
     Values come back as written with empty text as NULL, plus the parsed date.
     """
     digits = digits_only("cnpj")
     rows = registry.withColumn("_cnpj", digits).where(F.col("_cnpj") != "")
     ties = [F.col("registro_operadora")] + [F.col(c) for c in REGISTRY_COLUMNS if c != "registro_operadora"]
-    key = _undated_first_key(registry_date("data_registro_ans"), ties)
+    key = _order_key(registry_date("data_registro_ans"), ties, undated_wins)
     payload = F.struct(*[F.col(c) for c in ("registro_operadora", "razao_social", "modalidade", "uf",
                                             "data_registro_ans")])
     best = rows.groupBy("_cnpj").agg(F.max_by(payload, key).alias("r"))
@@ -72,14 +78,14 @@ def registry_latest(registry: DataFrame) -> DataFrame:
     )
 
 
-def best_dated_per_cnpj(clean: DataFrame) -> DataFrame:
-    """One cleaned row per CNPJ with the greatest date, undated rows losing.
+def best_dated_per_cnpj(clean: DataFrame, undated_wins: bool = False) -> DataFrame:
+    """One cleaned row per CNPJ with the greatest date; by default undated rows lose.
 
     Ties: greater registration, then the remaining columns greater first, NULL lowest.
     """
     ties = [F.col("registro_operadora")] + [F.col(c) for c in OPERATOR_COLUMNS
                                             if c not in ("cnpj", "registro_operadora", "data_registro_ans")]
-    key = _dated_first_key(F.col("data_registro_ans"), ties)
+    key = _order_key(F.col("data_registro_ans"), ties, undated_wins)
     payload = F.struct(*[F.col(c) for c in OPERATOR_COLUMNS])
     best = clean.groupBy("cnpj").agg(F.max_by(payload, key).alias("r"))
     return best.select(*[F.col(f"r.{c}").alias(c) for c in OPERATOR_COLUMNS])

@@ -67,11 +67,22 @@ def merge_registry(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return both.select(chosen.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in OPERATOR_COLUMNS])
 
 
-def load_registry(registry: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged dimension, quarantined rows with ``reason``)."""
+class QuarantineError(ValueError):
+    """Raised by a strict load when rows break the table rules."""
+
+
+def _check_strict(quarantined: DataFrame, strict: bool, table: str) -> None:
+    if strict and not quarantined.isEmpty():
+        sample = [r.asDict() for r in quarantined.limit(5).collect()]
+        raise QuarantineError(f"{table}: rows break the table rules, for example {sample}")
+
+
+def load_registry(registry: DataFrame, stored: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(merged dimension, quarantined rows with ``reason``); ``strict`` raises instead of quarantining."""
     candidates = registry_candidates(registry)
     accepted = candidates.where(F.col("reason").isNull()).drop("reason")
     quarantined = candidates.where(F.col("reason").isNotNull())
+    _check_strict(quarantined, strict, "operators")
     return merge_registry(stored.select(*OPERATOR_COLUMNS), accepted), quarantined
 
 
@@ -105,10 +116,24 @@ def expense_gate(batches: DataFrame) -> DataFrame:
             .select("batch_id", *EXPENSE_COLUMNS))
 
 
-def _duplicate_in_batch(key: list[str], counted: Column | None = None) -> Column:
-    """True when another counted row of the same run carries the same key."""
-    hits = F.count(F.lit(1)) if counted is None else F.count(F.when(counted, F.lit(1)))
-    return hits.over(Window.partitionBy("batch_id", *key)) > 1
+def _key_counts(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows per (batch_id, key): an aggregate that combines on the map side, so a key
+    repeated in a third of all rows still adds one row per task to the shuffle."""
+    return df.groupBy("batch_id", *key).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def flag_duplicates(df: DataFrame, key: list[str], counted: Column | None = None, out: str = "_dup") -> DataFrame:
+    """Adds ``out``: the row is counted and another counted row of its run has the same key.
+
+    Only the keys that do repeat are joined back; that side is small, so the join is
+    planned as a broadcast at run time, and a hot key is split by AQE otherwise.
+    """
+    tagged = df.withColumn("_counted", F.coalesce(counted, F.lit(False)) if counted is not None else F.lit(True))
+    repeated = (_key_counts(tagged.where("_counted"), key).where(F.col("_n") > 1)
+                .select("batch_id", *key, F.lit(True).alias("_many")))
+    joined = tagged.join(repeated, ["batch_id", *key], "left")
+    return (joined.withColumn(out, F.col("_counted") & F.coalesce(F.col("_many"), F.lit(False)))
+            .drop("_counted", "_many"))
 
 
 def expense_candidates(batches: DataFrame, operators: DataFrame) -> DataFrame:
@@ -120,9 +145,7 @@ def expense_candidates(batches: DataFrame, operators: DataFrame) -> DataFrame:
     typed = _expense_gate_columns(batches).where(
         F.col("_shape_ok") & (F.col("valor_despesas").isNull() | (F.col("valor_despesas") > 0)))
     known = operators.select("cnpj").distinct().withColumn("_known", F.lit(True))
-    tagged = (typed.join(known, "cnpj", "left")
-              .withColumn("_dup", F.col("valor_despesas").isNotNull()
-                          & _duplicate_in_batch(EXPENSE_KEY, F.col("valor_despesas").isNotNull())))
+    tagged = flag_duplicates(typed.join(known, "cnpj", "left"), EXPENSE_KEY, F.col("valor_despesas").isNotNull())
     reason = _reasons(
         (F.col("valor_despesas").isNull(), "amount_unreadable"),
         ((F.col("ano") < 2000) | (F.col("ano") > 2100), "ano_range"),
@@ -145,11 +168,13 @@ def apply_batches(stored: DataFrame, incoming: DataFrame, key: list[str], values
     return merged.select(*key, *[F.col(f"p.{c}").alias(c) for c in values])
 
 
-def load_expenses(batches: DataFrame, stored: DataFrame, operators: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged fact table, quarantined rows with ``reason``)."""
+def load_expenses(batches: DataFrame, stored: DataFrame, operators: DataFrame,
+                  strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(merged fact table, quarantined rows with ``reason``); ``strict`` raises instead of quarantining."""
     candidates = expense_candidates(batches, operators)
     accepted = candidates.where(F.col("reason").isNull())
     quarantined = candidates.where(F.col("reason").isNotNull())
+    _check_strict(quarantined, strict, "expenses")
     merged = apply_batches(stored.select(*EXPENSE_COLUMNS), accepted, EXPENSE_KEY,
                            ["razao_social", "valor_despesas"])
     return merged.select(*EXPENSE_COLUMNS), quarantined
@@ -192,7 +217,7 @@ def summary_candidates(batches: DataFrame) -> DataFrame:
     typed = _summary_gate_columns(batches)
     readable = _measures_readable()
     gated = typed.where(F.col("_shape_ok") & (~readable | _measures_in_range()))
-    tagged = gated.withColumn("_dup", readable & _duplicate_in_batch(SUMMARY_KEY, readable))
+    tagged = flag_duplicates(gated, SUMMARY_KEY, readable)
     reason = _reasons(
         (~readable, "amount_unreadable"),
         (~F.col("uf").rlike(r"^[A-Z]{2}\z"), "uf_format"),
@@ -201,11 +226,12 @@ def summary_candidates(batches: DataFrame) -> DataFrame:
     return tagged.select("batch_id", *SUMMARY_COLUMNS, reason.alias("reason"))
 
 
-def load_aggregates(batches: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged summary table, quarantined rows with ``reason``)."""
+def load_aggregates(batches: DataFrame, stored: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(merged summary table, quarantined rows with ``reason``); ``strict`` raises instead of quarantining."""
     candidates = summary_candidates(batches)
     accepted = candidates.where(F.col("reason").isNull())
     quarantined = candidates.where(F.col("reason").isNotNull())
+    _check_strict(quarantined, strict, "summaries")
     merged = apply_batches(stored.select(*SUMMARY_COLUMNS), accepted, SUMMARY_KEY,
                            SUMMARY_MEASURES)
     return merged.select(*SUMMARY_COLUMNS), quarantined
@@ -222,14 +248,14 @@ def constraint_violations(registry: DataFrame, expense_batches: DataFrame, summa
 
     facts = expense_gate(expense_batches)
     known = operators.select("cnpj").distinct().withColumn("_known", F.lit(True))
-    facts = facts.join(known, "cnpj", "left").withColumn("_dup", _duplicate_in_batch(EXPENSE_KEY))
+    facts = flag_duplicates(facts.join(known, "cnpj", "left"), EXPENSE_KEY)
     fact_counts = facts.agg(
         F.count_if((F.col("ano") < 2000) | (F.col("ano") > 2100)).alias("ano_range"),
         F.count_if(F.col("_known").isNull()).alias("orphan_cnpj"),
         F.count_if(F.col("_dup")).alias("duplicate_key"),
     )
 
-    sums = aggregate_gate(summary_batches).withColumn("_dup", _duplicate_in_batch(SUMMARY_KEY))
+    sums = flag_duplicates(aggregate_gate(summary_batches), SUMMARY_KEY)
     sum_counts = sums.agg(
         F.count_if(~F.col("uf").rlike(r"^[A-Z]{2}\z")).alias("uf_format"),
         F.count_if(F.col("_dup")).alias("duplicate_key"),
@@ -259,12 +285,12 @@ def duplicate_key_report(batches: DataFrame) -> DataFrame:
 def expense_restatements(batches: DataFrame) -> DataFrame:
     """Fact keys whose amount changed from the previous run that carried them.
 
-    Only keys occurring once in their run count. The window is partitioned by fact key,
-    so it orders at most one row per run.
+    Only keys occurring once in their run count (an aggregate, then a semi-join). The
+    window is partitioned by fact key and then holds at most one row per run.
     """
     gated = expense_gate(batches)
-    once = (gated.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("batch_id", *EXPENSE_KEY)))
-            .where(F.col("_n") == 1))
+    single = _key_counts(gated, EXPENSE_KEY).where(F.col("_n") == 1).drop("_n")
+    once = gated.join(single, ["batch_id", *EXPENSE_KEY], "left_semi")
     w = Window.partitionBy(*EXPENSE_KEY).orderBy("batch_id")
     prev = (once.withColumn("previous_batch_id", F.lag("batch_id").over(w))
             .withColumn("previous_valor", F.lag("valor_despesas").over(w)))

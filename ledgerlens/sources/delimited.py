@@ -51,17 +51,20 @@ def field_regex(sep: str) -> str:
     return rf'(?<=^|{s})(?:"(?:[^"]|"")*"(?={s}|$)|[^{cls}]*)'
 
 
-def _layout(header: str | None) -> tuple:
-    found = choose_layout(header, SEPARATORS)
+def _layout(header: str | None, separators: tuple[str, ...] = SEPARATORS) -> tuple:
+    found = choose_layout(header, separators)
     if found is None:
         return (None, None, None, None, None)
     sep, _, pos = found
     return (sep, field_regex(sep), pos["reg"] + 1, pos["desc"] + 1, pos["val"] + 1)
 
 
-@F.pandas_udf(LAYOUT_TYPE)
-def _layout_udf(header: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_layout(h) for h in header], columns=[f.name for f in LAYOUT_TYPE.fields])
+def _layout_udf(separators: tuple[str, ...]):
+    """Pandas UDF choosing each header's layout among ``separators``, tried in order."""
+    @F.pandas_udf(LAYOUT_TYPE)
+    def layout(header: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_layout(h, separators) for h in header], columns=[f.name for f in LAYOUT_TYPE.fields])
+    return layout
 
 
 def unquote(field: Column) -> Column:
@@ -84,16 +87,19 @@ def decoded(files: DataFrame) -> DataFrame:
     )
 
 
-def profiled(files: DataFrame) -> DataFrame:
-    """Decoded files with their layout (NULL separator when no separator fits)."""
+def profiled(files: DataFrame, separators: tuple[str, ...] = SEPARATORS) -> DataFrame:
+    """Decoded files with their layout (NULL separator when no separator fits).
+
+    ``separators`` are tried in order; a caller who knows the dialect can pass one.
+    """
     ship_package(files.sparkSession)
     dec = decoded(files)
-    return dec.withColumn("layout", _layout_udf(F.try_element_at("records", F.lit(1))))
+    return dec.withColumn("layout", _layout_udf(tuple(separators))(F.try_element_at("records", F.lit(1))))
 
 
-def delimited_scan(files: DataFrame) -> DataFrame:
+def delimited_scan(files: DataFrame, separators: tuple[str, ...] = SEPARATORS) -> DataFrame:
     """Per text file: encoding, chosen separator, ``read``/``skipped`` and its data-line count."""
-    prof = profiled(files)
+    prof = profiled(files, separators)
     read = F.col("layout.separator").isNotNull()
     return prof.select(
         "path", "encoding", F.col("layout.separator").alias("separator"),
@@ -102,9 +108,9 @@ def delimited_scan(files: DataFrame) -> DataFrame:
     )
 
 
-def text_rows(files: DataFrame) -> DataFrame:
+def text_rows(files: DataFrame, separators: tuple[str, ...] = SEPARATORS) -> DataFrame:
     """``path, reg_ans, descricao, vl_raw`` of every data record of every readable text file."""
-    prof = profiled(files).where(F.col("layout.separator").isNotNull())
+    prof = profiled(files, separators).where(F.col("layout.separator").isNotNull())
     recs = prof.select("path", "layout", F.posexplode("records").alias("i", "record")).where(F.col("i") > 0)
     fields = F.regexp_extract_all(F.col("record"), F.col("layout.field_regex"), 0)
     with_fields = recs.select("path", "layout", fields.alias("f"))
@@ -116,9 +122,9 @@ def text_rows(files: DataFrame) -> DataFrame:
                               pick("val_pos").alias("vl_raw"))
 
 
-def text_statement_rows(files: DataFrame) -> DataFrame:
+def text_statement_rows(files: DataFrame, separators: tuple[str, ...] = SEPARATORS) -> DataFrame:
     """Text rows with the closing balance read by the ledger rule."""
-    return text_rows(files).select("path", "reg_ans", "descricao",
+    return text_rows(files, separators).select("path", "reg_ans", "descricao",
                                    ledger_amount("vl_raw").alias("vl_saldo_final"))
 
 

@@ -150,3 +150,25 @@ def test_empty_facts_give_zero_totals(spark):
     ops = _dim(spark, [])
     row = analytics.statistics_summary(empty, ops).first()
     assert row.top_operadoras == [] and row.total == 0.0
+
+
+def test_options_undated_policy_strict_loads_and_collation(spark, data_root):
+    import pytest
+
+    reg = _registry(spark, [("1", "11222333000181", "A2020", "SP", "2020-01-01"),
+                            ("2", "11222333000181", "AUNDATED", "SP", None)])
+    assert registry.registry_latest(reg, undated_wins=False).first().razao_social == "A2020"
+    clean = registry.registry_clean(reg)
+    assert registry.best_dated_per_cnpj(clean, undated_wins=True).first().razao_social == "AUNDATED"
+
+    folder = f"{data_root}/odd"
+    t = {n: spark.read.parquet(f"{folder}/{n}.parquet")
+         for n in ("expense_batches", "stored_expenses", "stored_operators")}
+    with pytest.raises(warehouse.QuarantineError):
+        warehouse.load_expenses(t["expense_batches"], t["stored_expenses"], t["stored_operators"], strict=True)
+
+    ops = _dim(spark, [("1", "Ébano", None), ("2", "Zeta", None), ("3", "Alfa", None)])
+    binary = [r.razao_social for r in analytics.operators_page(ops, 1, 10).collect()]
+    assert binary == ["Alfa", "Zeta", "Ébano"]
+    localized = [r.razao_social for r in analytics.operators_page(ops, 1, 10, collation="pt").collect()]
+    assert localized == ["Alfa", "Ébano", "Zeta"]

@@ -181,3 +181,13 @@ def test_release_catalog_keeps_latest_year_folder(spark):
     landed = spark.createDataFrame([("2024/1T2024/1T2024.zip",)], "path string")
     pending = sorted(r.filename for r in catalog.pending_releases(pages, landed, root, 2).collect())
     assert pending == ["extra.zip", "x_4T2023_retificada.zip"]
+
+
+def test_caller_supplied_separator(spark):
+    files = spark.createDataFrame([("2025/1T2025/x.csv", bytearray(b"REG_ANS#DESCRICAO#VL_SALDO_FINAL\n1#Despesas#2\n"))],
+                                  "path string, content binary")
+    assert delimited.delimited_scan(files).first().status == "skipped"
+    got = delimited.delimited_scan(files, separators=("#",)).first()
+    assert (got.separator, got.status, got.data_lines) == ("#", "read", 1)
+    assert [tuple(r) for r in delimited.text_rows(files, separators=("#",)).collect()] == \
+        [("2025/1T2025/x.csv", "1", "Despesas", "2")]
