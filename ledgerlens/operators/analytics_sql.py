@@ -128,3 +128,19 @@ SELECT razao_social, uf, CAST(total_despesas AS VARCHAR) AS total_text, CAST(med
        CAST(desvio_padrao_despesas AS VARCHAR) AS desvio_text
 FROM stored_summaries
 """
+
+
+def _csv_field(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN '' WHEN regexp_matches({x}, '[,\"\\n\\r]') "
+            f"THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END")
+
+
+CSV_EXPORT_SQL = f"""
+SELECT CAST(1 AS INTEGER) AS line_no,
+       chr(65279) || 'RazaoSocial,UF,TotalDespesas,MediaDespesas,DesvioPadraoDespesas' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY total_despesas DESC, razao_social, uf) AS INTEGER),
+       {_csv_field('razao_social')} || ',' || {_csv_field('uf')} || ',' || CAST(total_despesas AS VARCHAR) || ',' ||
+       CAST(media_despesas AS VARCHAR) || ',' || CAST(desvio_padrao_despesas AS VARCHAR)
+FROM stored_summaries
+"""

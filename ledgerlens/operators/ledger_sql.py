@@ -94,3 +94,6 @@ FROM l WHERE reg_ans IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM operator_registry r WHERE r.registro_operadora = l.reg_ans)
 GROUP BY reg_ans
 """
+
+# The totals stream's final table is defined to equal the batch totals.
+STREAM_QUARTERLY_TOTALS_SQL = QUARTERLY_TOTALS_SQL

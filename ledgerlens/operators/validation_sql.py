@@ -53,3 +53,6 @@ SELECT CAST((SELECT count(*) FROM expense_batches) AS BIGINT) AS input_rows,
        CAST((SELECT count(*) FROM validated WHERE NOT valid) AS BIGINT) AS rejected_rows,
        CAST((SELECT count(*) FROM enriched WHERE unmatched) AS BIGINT) AS unmatched_rows
 """
+
+# The validation stream routes every row once, so its final output equals the batch split.
+STREAM_VALIDATION_SPLIT_SQL = VALIDATE_CONSOLIDATED_SQL

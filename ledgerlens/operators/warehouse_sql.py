@@ -115,3 +115,6 @@ SELECT razao_social, uf, total_despesas, media_despesas, desvio_padrao_despesas
 TABLE_STORE_SQL = """
 SELECT cnpj, razao_social, trimestre, ano, valor_despesas FROM stored_expenses WHERE ano = 2025 AND trimestre = 4
 """
+
+# Applying runs as they arrive gives the same fact table as loading them all at once.
+STREAM_EXPENSE_LOADS_SQL = LOAD_EXPENSES_SQL

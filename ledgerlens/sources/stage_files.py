@@ -79,19 +79,36 @@ def read_positional(spark: SparkSession, path: str, columns: list[str], sep: str
             .csv(path))
 
 
+def starts_with_bom(spark: SparkSession, path: str) -> bool:
+    """True when the file at ``path`` opens with the UTF-8 byte-order mark (reads three bytes)."""
+    from .table_store import _fs
+
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        head = [stream.read() for _ in range(3)]
+    finally:
+        stream.close()
+    return head == [0xEF, 0xBB, 0xBF]
+
+
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` with ``line_no`` in file order, from 1.
+    """Lines of one text file with ``line_no`` in file order, from 1.
 
-    Order is (file, split start, position in split), so a file cut into several splits
-    still numbers its lines in order.
+    Order is (split start, position in split), so a file cut into several splits still
+    numbers its lines in order. The line reader drops a leading byte-order mark; it is
+    put back on line 1 when the file has one, so the lines are the file's own.
     """
     from ..operators.ranking import global_rank
 
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line"))
-    ranked = global_rank(lines, [F.asc("_file"), F.asc("_start"), F.asc("_seq")], rank_col="line_no")
-    return ranked.select("line_no", "line")
+    ranked = global_rank(lines, [F.asc("_start"), F.asc("_seq")], rank_col="line_no")
+    line = F.col("line")
+    if starts_with_bom(spark, path):
+        line = F.when(F.col("line_no") == 1, F.concat(F.lit(BOM), line)).otherwise(line)
+    return ranked.select("line_no", line.alias("line"))
 
 
 def single_part_file(spark: SparkSession, folder: str) -> str:

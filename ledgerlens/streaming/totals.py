@@ -4,9 +4,9 @@ The stream keeps one state entry per statement line ``(source_path, line_no)`` s
 copy of a line that was already counted changes nothing, whenever it arrives. No
 watermark is set on purpose: a restated file may land years after its period, and a
 watermark would drop it as late. The dedup state therefore grows with the number of
-distinct claims lines; on a cluster use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps it on local disk and
-in the checkpoint rather than in executor memory.
+distinct claims lines, so the job uses the RocksDB state store (unless the session
+names another provider), which keeps it on executor disk and in the checkpoint rather
+than in executor memory.
 
 The per-key totals are small (registrations times quarters), so every epoch writes
 the whole totals table as a new snapshot folder.
@@ -43,9 +43,18 @@ def streaming_totals(lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("long").alias("lines")))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_quarterly_totals(spark: SparkSession, lines_path: str, out_root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, once: bool = True) -> DataFrame:
-    """Run (or resume) the totals stream until the source is drained; return the latest totals."""
+    """Run (or resume) the totals stream until the source is drained; return the latest totals.
+
+    The per-line de-duplication state lives in RocksDB (on local disk, snapshotted to the
+    checkpoint) unless the session already names a state store provider.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = read_stream(spark, lines_path, LEDGER_LINE_SCHEMA, max_files_per_trigger)
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
