@@ -264,3 +264,19 @@ def format_measures(summaries: DataFrame) -> DataFrame:
         five_decimals("media_despesas").alias("media_text"),
         five_decimals("desvio_padrao_despesas").alias("desvio_text"),
     )
+
+
+def period_gaps(facts: DataFrame) -> DataFrame:
+    """Quarters missing inside each operator's stored history (between its first and last period).
+
+    Each operator's span is expanded from two aggregates (its first and last period
+    index), so the candidate rows number operators times quarters, never facts; an
+    anti-join against the facts keeps the missing ones.
+    """
+    index = F.col("ano") * 4 + F.col("trimestre") - 1
+    spans = facts.groupBy("cnpj").agg(F.min(index).alias("_lo"), F.max(index).alias("_hi"))
+    candidates = spans.select("cnpj", F.explode(F.sequence("_lo", "_hi")).alias("_i"))
+    present = facts.select("cnpj", index.alias("_i"))
+    missing = candidates.join(present, ["cnpj", "_i"], "left_anti")
+    return missing.select("cnpj", F.floor(F.col("_i") / 4).cast("int").alias("ano"),
+                          ((F.col("_i") % 4) + 1).cast("int").alias("trimestre"))

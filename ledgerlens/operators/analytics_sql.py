@@ -144,3 +144,11 @@ SELECT CAST(1 + row_number() OVER (ORDER BY total_despesas DESC, razao_social, u
        CAST(media_despesas AS VARCHAR) || ',' || CAST(desvio_padrao_despesas AS VARCHAR)
 FROM stored_summaries
 """
+
+PERIOD_GAPS_SQL = """
+WITH s AS (SELECT cnpj, min(ano * 4 + trimestre - 1) AS lo, max(ano * 4 + trimestre - 1) AS hi
+           FROM stored_expenses GROUP BY cnpj),
+c AS (SELECT cnpj, unnest(range(lo, hi + 1)) AS i FROM s)
+SELECT cnpj, CAST(i // 4 AS INTEGER) AS ano, CAST(i % 4 + 1 AS INTEGER) AS trimestre FROM c
+WHERE NOT EXISTS (SELECT 1 FROM stored_expenses e WHERE e.cnpj = c.cnpj AND e.ano * 4 + e.trimestre - 1 = c.i)
+"""

@@ -71,15 +71,30 @@ class QuarantineError(ValueError):
     """Raised by a strict load when rows break the table rules."""
 
 
+def _materialize(candidates: DataFrame, checkpoint: bool) -> DataFrame:
+    """Checkpoint tagged rows that feed both the merge and the quarantine, so the gate,
+    the dimension join and the duplicate check run once; the copy sits in the shared
+    checkpoint folder and survives a lost executor."""
+    if not checkpoint:
+        return candidates
+    from ..session import work_dir
+    work_dir(candidates.sparkSession)
+    return candidates.checkpoint(eager=True)
+
+
 def _check_strict(quarantined: DataFrame, strict: bool, table: str) -> None:
     if strict and not quarantined.isEmpty():
         sample = [r.asDict() for r in quarantined.limit(5).collect()]
         raise QuarantineError(f"{table}: rows break the table rules, for example {sample}")
 
 
-def load_registry(registry: DataFrame, stored: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(merged dimension, quarantined rows with ``reason``); ``strict`` raises instead of quarantining."""
-    candidates = registry_candidates(registry)
+def load_registry(registry: DataFrame, stored: DataFrame, strict: bool = False,
+                  checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(merged dimension, quarantined rows with ``reason``); ``strict`` raises instead of quarantining.
+
+    ``checkpoint`` materializes the tagged rows once when both outputs will be written.
+    """
+    candidates = _materialize(registry_candidates(registry), checkpoint)
     accepted = candidates.where(F.col("reason").isNull()).drop("reason")
     quarantined = candidates.where(F.col("reason").isNotNull())
     _check_strict(quarantined, strict, "operators")
@@ -169,9 +184,9 @@ def apply_batches(stored: DataFrame, incoming: DataFrame, key: list[str], values
 
 
 def load_expenses(batches: DataFrame, stored: DataFrame, operators: DataFrame,
-                  strict: bool = False) -> tuple[DataFrame, DataFrame]:
+                  strict: bool = False, checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
     """(merged fact table, quarantined rows with ``reason``); ``strict`` raises instead of quarantining."""
-    candidates = expense_candidates(batches, operators)
+    candidates = _materialize(expense_candidates(batches, operators), checkpoint)
     accepted = candidates.where(F.col("reason").isNull())
     quarantined = candidates.where(F.col("reason").isNotNull())
     _check_strict(quarantined, strict, "expenses")
@@ -226,9 +241,10 @@ def summary_candidates(batches: DataFrame) -> DataFrame:
     return tagged.select("batch_id", *SUMMARY_COLUMNS, reason.alias("reason"))
 
 
-def load_aggregates(batches: DataFrame, stored: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+def load_aggregates(batches: DataFrame, stored: DataFrame, strict: bool = False,
+                    checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
     """(merged summary table, quarantined rows with ``reason``); ``strict`` raises instead of quarantining."""
-    candidates = summary_candidates(batches)
+    candidates = _materialize(summary_candidates(batches), checkpoint)
     accepted = candidates.where(F.col("reason").isNull())
     quarantined = candidates.where(F.col("reason").isNotNull())
     _check_strict(quarantined, strict, "summaries")

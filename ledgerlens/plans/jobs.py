@@ -151,14 +151,15 @@ def warehouse_load(spark: SparkSession, root: str, registry: DataFrame, expense_
         return table.read()
 
     seed_ops, seed_facts, seed_sums = seed if seed is not None else (None, None, None)
-    dim, dim_q = warehouse.load_registry(registry, current(tables.operators, seed_ops))
+    dim, dim_q = warehouse.load_registry(registry, current(tables.operators, seed_ops), checkpoint=True)
     tables.operators.write(dim, sort_within=["cnpj"])
     operators = tables.operators.read()
 
-    facts, fact_q = warehouse.load_expenses(expense_batches, current(tables.expenses, seed_facts), operators)
+    facts, fact_q = warehouse.load_expenses(expense_batches, current(tables.expenses, seed_facts), operators,
+                                            checkpoint=True)
     tables.expenses.write(facts, partition_by=["ano", "trimestre"], sort_within=["cnpj"])
 
-    sums, sum_q = warehouse.load_aggregates(summary_batches, current(tables.summaries, seed_sums))
+    sums, sum_q = warehouse.load_aggregates(summary_batches, current(tables.summaries, seed_sums), checkpoint=True)
     tables.summaries.write(sums, sort_within=["razao_social", "uf"])
 
     quarantined = (_quarantine_rows(dim_q, "operators").unionByName(_quarantine_rows(fact_q, "expenses"))

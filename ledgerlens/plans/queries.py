@@ -116,6 +116,10 @@ def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.orphan_facts(t.stored_expenses, t.stored_operators)
 
 
+def period_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.period_gaps(_t(spark, folder).stored_expenses)
+
+
 def format_measures(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.format_measures(_t(spark, folder).stored_summaries)
 
@@ -262,7 +266,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def load_registry(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     tables = jobs.warehouse_tables(spark, new_run_dir(spark, "warehouse"))
-    merged, quarantined = warehouse.load_registry(t.operator_registry, t.stored_operators)
+    merged, quarantined = warehouse.load_registry(t.operator_registry, t.stored_operators, checkpoint=True)
     tables.operators.write(merged, sort_within=["cnpj"])
     tables.quarantine.write(jobs._quarantine_rows(quarantined, "operators"))
     return tables.operators.read().select(*OPERATOR_COLUMNS)
@@ -271,7 +275,8 @@ def load_registry(spark: SparkSession, folder: str) -> DataFrame:
 def load_expenses(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     tables = jobs.warehouse_tables(spark, new_run_dir(spark, "warehouse"))
-    merged, quarantined = warehouse.load_expenses(t.expense_batches, t.stored_expenses, t.stored_operators)
+    merged, quarantined = warehouse.load_expenses(t.expense_batches, t.stored_expenses, t.stored_operators,
+                                                  checkpoint=True)
     tables.expenses.write(merged, partition_by=["ano", "trimestre"], sort_within=["cnpj"])
     tables.quarantine.write(jobs._quarantine_rows(quarantined, "expenses"))
     return tables.expenses.read().select(*EXPENSE_COLUMNS)
@@ -280,7 +285,7 @@ def load_expenses(spark: SparkSession, folder: str) -> DataFrame:
 def load_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     tables = jobs.warehouse_tables(spark, new_run_dir(spark, "warehouse"))
-    merged, quarantined = warehouse.load_aggregates(t.summary_batches, t.stored_summaries)
+    merged, quarantined = warehouse.load_aggregates(t.summary_batches, t.stored_summaries, checkpoint=True)
     tables.summaries.write(merged, sort_within=["razao_social", "uf"])
     tables.quarantine.write(jobs._quarantine_rows(quarantined, "summaries"))
     return tables.summaries.read()
@@ -341,6 +346,10 @@ def zip_scan(spark: SparkSession, folder: str) -> DataFrame:
     return archives.zip_scan(_t(spark, folder).ledger_files)
 
 
+def archive_report(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.archive_report(_t(spark, folder).ledger_files)
+
+
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.file_manifest(_t(spark, folder).ledger_files)
 
