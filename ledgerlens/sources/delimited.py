@@ -28,8 +28,9 @@ from ..functions.headers import SEPARATORS, assign_roles, choose_layout, norm_ke
 from ..session import ship_package
 
 # A record: runs of ordinary characters and complete quoted strings (which may span
-# lines); a stray quote with no partner is kept as a plain character.
-_RECORD = r'(?:[^"\r\n]|"(?:[^"]|"")*"|")+'
+# lines); a stray quote with no partner is kept as a plain character. Possessive runs
+# keep the number of loop iterations (and Java's regex recursion) per record small.
+_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"|")++'
 
 _JAVA_ESCAPES = {";": ";", ",": ",", "\t": r"\t", "|": r"\|"}
 
@@ -48,7 +49,7 @@ def field_regex(sep: str) -> str:
     if s is None:
         s = "\\Q" + sep + "\\E"
     cls = sep if sep != "\t" else r"\t"
-    return rf'(?<=^|{s})(?:"(?:[^"]|"")*"(?={s}|$)|[^{cls}]*)'
+    return rf'(?<=^|{s})(?:"(?:[^"]++|"")*+"(?={s}|$)|[^{cls}]*+)'
 
 
 def _layout(header: str | None, separators: tuple[str, ...] = SEPARATORS) -> tuple:

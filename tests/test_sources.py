@@ -191,3 +191,14 @@ def test_caller_supplied_separator(spark):
     assert (got.separator, got.status, got.data_lines) == ("#", "read", 1)
     assert [tuple(r) for r in delimited.text_rows(files, separators=("#",)).collect()] == \
         [("2025/1T2025/x.csv", "1", "Despesas", "2")]
+
+
+def test_very_long_quoted_field(spark):
+    # A made-up description far longer than any real one, with doubled quotes inside.
+    desc = '"' + ('Despesas com eventos ""x"" ' * 8000) + '"'
+    content = ("REG_ANS;DESCRICAO;VL_SALDO_FINAL\n1;" + desc + ";5,0\n2;curta;1\n").encode()
+    files = spark.createDataFrame([("2025/1T2025/long.csv", bytearray(content))], "path string, content binary")
+    rows = delimited.text_statement_rows(files).collect()
+    assert len(rows) == 2
+    assert rows[0].descricao == 'Despesas com eventos "x" ' * 8000
+    assert rows[1].reg_ans == "2"
