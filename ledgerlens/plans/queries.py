@@ -355,11 +355,12 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delimited_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return delimited.delimited_scan(archives.with_members(_t(spark, folder).ledger_files))
+    """Dialect of each landed text file (archive members are profiled inside the ingest)."""
+    return delimited.delimited_scan(_t(spark, folder).ledger_files)
 
 
 def harmonize_headers(spark: SparkSession, folder: str) -> DataFrame:
-    return delimited.harmonize_headers(archives.with_members(_t(spark, folder).ledger_files))
+    return delimited.harmonize_headers(_t(spark, folder).ledger_files)
 
 
 def xlsx_scan(spark: SparkSession, folder: str) -> DataFrame:
