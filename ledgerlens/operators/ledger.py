@@ -24,10 +24,28 @@ LINE_KEY = ["source_path", "line_no"]
 
 
 def with_path_period(lines: DataFrame, path_col: str = "source_path") -> DataFrame:
-    """Adds ``ano`` and ``trimestre`` parsed from the file path (never from the data column)."""
+    """Adds ``ano`` and ``trimestre`` parsed from the file path (never from the data column).
+
+    Lines stored partitioned by period (see ``store_lines_by_period``) already carry both
+    columns, derived by this same rule; they are kept, so filters on the period prune
+    whole partition folders.
+    """
+    if "ano" in lines.columns and "trimestre" in lines.columns:
+        return lines
     return lines.withColumn("ano", path_year(path_col)).withColumn("trimestre", path_quarter(path_col))
 
 
+def store_lines_by_period(lines: DataFrame, path: str) -> None:
+    """Write statement lines partitioned by the period of their file path.
+
+    Lines whose path has no period land in the NULL-period folder. Readers that pick the
+    latest periods then read only those folders (dynamic partition pruning).
+    """
+    from ..sources.table_store import store_partitioned
+
+    store_partitioned(with_path_period(lines), path, ["ano", "trimestre"], ["source_path", "line_no"])
+
+
 def eligible_lines(lines: DataFrame) -> DataFrame:
     """Lines of .csv/.txt/.xlsx files whose path carries a period, tagged with it."""
     tagged = with_path_period(lines)
@@ -72,25 +90,30 @@ def quarterly_totals(lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("long").alias("lines")))
 
 
-def latest_path_periods(lines: DataFrame, n: int = 3) -> DataFrame:
+def latest_path_periods(lines: DataFrame, n: int = 3) -> list[tuple[int, int]]:
     """The ``n`` most recent periods among eligible file paths, chosen before any amount is read.
 
-    Only ``source_path`` is scanned; the distinct paths collapse to one row per period.
+    Only ``source_path`` (and stored period columns) is scanned; the distinct paths
+    collapse to one row per period, and at most ``n`` pairs reach the driver.
     """
-    paths = lines.select("source_path").distinct()
-    periods = (with_path_period(paths).where(is_data_file("source_path") & F.col("ano").isNotNull())
-               .select("ano", "trimestre").distinct())
-    return periods.orderBy(F.desc("ano"), F.desc("trimestre")).limit(n)
+    from .ranking import newest_periods
+
+    cols = ["source_path"] + [c for c in ("ano", "trimestre") if c in lines.columns]
+    paths = lines.select(*cols).distinct()
+    periods = with_path_period(paths).where(is_data_file("source_path") & F.col("ano").isNotNull())
+    return newest_periods(periods, n)
 
 
 def period_totals_latest(lines: DataFrame, n: int = 3) -> DataFrame:
     """Quarterly totals restricted to the ``n`` latest periods present in file paths.
 
-    The chosen periods (at most ``n`` rows) are broadcast into a semi-join that filters
-    the lines before the de-duplicating shuffle.
+    The chosen periods filter the lines as literals before the de-duplicating shuffle;
+    lines stored partitioned by period are read only from those folders.
     """
+    from .ranking import period_filter
+
     chosen = latest_path_periods(lines, n)
-    recent = eligible_lines(lines).join(F.broadcast(chosen), ["ano", "trimestre"], "left_semi")
+    recent = eligible_lines(lines).where(period_filter(chosen))
     picked = claims_filter(recent).select(
         "source_path", "line_no", "ano", "trimestre",
         registration_key().alias("reg_ans"), ledger_amount("vl_saldo_final").alias("valor"),
@@ -203,16 +226,17 @@ def consolidate_quarters(lines: DataFrame, registry: DataFrame, n: int = 3) -> D
     return named.select("cnpj", "razao_social", "trimestre", "ano", "valor_despesas")
 
 
-def consolidate_statements(statements: DataFrame, periods: DataFrame, registry: DataFrame) -> DataFrame:
+def consolidate_statements(statements: DataFrame, periods: list[tuple[int, int]], registry: DataFrame) -> DataFrame:
     """Claims totals of freshly read statement rows for the given periods, named from the registry.
 
     ``statements`` are rows read from raw files (``source_path, ano, trimestre, reg_ans,
     descricao, vl_saldo_final``), each a distinct data line, so nothing is de-duplicated.
-    ``periods`` holds the chosen ``(ano, trimestre)`` rows and is broadcast.
+    ``periods`` lists the chosen ``(ano, trimestre)`` pairs.
     """
+    from .ranking import period_filter
     from .registry import apply_canonical_names, attach_registry
 
-    recent = statements.join(F.broadcast(periods), ["ano", "trimestre"], "left_semi")
+    recent = statements.where(period_filter(periods))
     totals = (claims_filter(recent)
               .groupBy(registration_key().alias("reg_ans"), "ano", "trimestre")
               .agg(F.sum("vl_saldo_final").cast(AMOUNT_TYPE).alias("valor_despesas")))

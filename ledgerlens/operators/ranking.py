@@ -55,12 +55,28 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
             .drop("_mid", "_pid", "_local", "_offset"))
 
 
+def period_filter(periods: list[tuple[int, int]], year_col: str = "ano", quarter_col: str = "trimestre") -> Column:
+    """A literal predicate selecting the given (year, quarter) periods."""
+    cond = F.lit(False)
+    for year, quarter in periods:
+        cond = cond | ((F.col(year_col) == F.lit(year)) & (F.col(quarter_col) == F.lit(quarter)))
+    return cond
+
+
+def newest_periods(periods: DataFrame, n: int, year_col: str = "ano", quarter_col: str = "trimestre") -> list:
+    """The ``n`` greatest (year, quarter) pairs of ``periods``: at most ``n`` rows reach the driver."""
+    top = (periods.where(F.col(year_col).isNotNull() & F.col(quarter_col).isNotNull())
+           .select(year_col, quarter_col).distinct()
+           .orderBy(F.desc(year_col), F.desc(quarter_col)).limit(n))
+    return [(r[0], r[1]) for r in top.collect()]
+
+
 def latest_periods(df: DataFrame, n: int = 3, year_col: str = "ano", quarter_col: str = "trimestre") -> DataFrame:
     """Rows whose (year, quarter) is among the ``n`` greatest distinct periods present.
 
     The distinct periods are a tiny aggregate (one row per quarter); the chosen ``n``
-    are broadcast into a semi-join, so the large side is filtered without a shuffle.
+    come back as literals, so the large side is filtered without a join, and a table
+    partitioned by period reads only those partitions.
     """
-    periods = (df.select(year_col, quarter_col).where(F.col(year_col).isNotNull() & F.col(quarter_col).isNotNull())
-               .distinct().orderBy(F.desc(year_col), F.desc(quarter_col)).limit(n))
-    return df.join(F.broadcast(periods), [year_col, quarter_col], "left_semi")
+    chosen = newest_periods(df, n, year_col, quarter_col)
+    return df.where(period_filter(chosen, year_col, quarter_col))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ledger, validation, warehouse
-from ..operators.ranking import latest_periods
+from ..operators.ranking import newest_periods
 from ..schemas import EXPENSE_COLUMNS, EXPENSE_SCHEMA, OPERATOR_SCHEMA, SUMMARY_SCHEMA
 from ..sources import ingest
 from ..sources.stage_files import CONSOLIDATED_HEADER, SUMMARY_HEADER, write_delimited
@@ -57,7 +57,7 @@ def etl_run(spark: SparkSession, files: DataFrame, registry: DataFrame, out_dir:
     consolidated table is written once and every later output derives from it.
     """
     manifest = ingest.file_manifest(files)
-    chosen = latest_periods(manifest.select("ano", "trimestre").distinct(), periods)
+    chosen = newest_periods(manifest.select("ano", "trimestre"), periods)
     statements = ingest.ledger_ingest_files(files)
     consolidated = ledger.consolidate_statements(statements, chosen, registry)
     consolidated.write.mode("errorifexists").parquet(f"{out_dir}/parquet/consolidated")

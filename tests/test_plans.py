@@ -63,6 +63,22 @@ def test_period_read_prunes_partitions(spark, data_root, scratch):
     assert one.count() == facts.where("ano = 2025 AND trimestre = 4").count()
 
 
-def test_chosen_periods_are_broadcast(spark, folder):
+def test_chosen_periods_filter_without_a_join(spark, folder):
     plan = _plan(queries.latest_periods(spark, folder))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "Join" not in plan and "Exchange" not in plan, plan
+
+
+def test_lines_stored_by_period_are_pruned(spark, data_root, scratch):
+    from ledgerlens.operators import ledger
+
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "ledger_lines.parquet"))
+    registry = spark.read.parquet(os.path.join(data_root, "odd", "operator_registry.parquet"))
+    path = os.path.join(scratch, "lines")
+    ledger.store_lines_by_period(lines, path)
+    stored = spark.read.parquet(path)
+    flat = ledger.consolidate_quarters(lines, registry)
+    by_period = ledger.consolidate_quarters(stored, registry)
+    assert sorted(by_period.collect(), key=repr) == sorted(flat.collect(), key=repr)
+    totals_plan = _plan(ledger.period_totals_latest(stored))
+    pruning = totals_plan[totals_plan.index("PartitionFilters: ["):].split("]")[0]
+    assert "ano" in pruning and "trimestre" in pruning, totals_plan
