@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import (AMOUNT_TYPE, blank_as_null, is_claims_line, is_data_file, ledger_amount,
                          ledger_amount_parsed, path_quarter, path_year, period_label, quarter_start, strip_ws)
+from ..functions.periods import path_token
 
 LINE_KEY = ["source_path", "line_no"]
 
@@ -46,10 +47,28 @@ def store_lines_by_period(lines: DataFrame, path: str) -> None:
     store_partitioned(with_path_period(lines), path, ["ano", "trimestre"], ["source_path", "line_no"])
 
 
-def eligible_lines(lines: DataFrame) -> DataFrame:
-    """Lines of .csv/.txt/.xlsx files whose path carries a period, tagged with it."""
-    tagged = with_path_period(lines)
-    return tagged.where(is_data_file("source_path") & F.col("ano").isNotNull())
+def eligible_lines(lines: DataFrame, periods: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Lines of .csv/.txt/.xlsx files whose path carries a period, tagged with it.
+
+    With ``periods`` only lines of those periods are kept. The path pattern runs once
+    in the filter (a filter does not share repeated subexpressions, a projection does),
+    and year and quarter are derived afterwards in one projection. Lines stored by
+    period are filtered on their period columns, which prunes partitions.
+    """
+    from .ranking import period_filter
+
+    if "ano" in lines.columns and "trimestre" in lines.columns:
+        cond = is_data_file("source_path") & F.col("ano").isNotNull() & F.col("trimestre").isNotNull()
+        if periods is not None:
+            cond = cond & period_filter(periods)
+        return lines.where(cond)
+    token = path_token("source_path")
+    if periods is None:
+        cond = is_data_file("source_path") & (token != "")
+    else:
+        labels = [f"{q}T{y}" for y, q in periods]
+        cond = is_data_file("source_path") & (F.upper(token).isin(*labels) if labels else F.lit(False))
+    return with_path_period(lines.where(cond))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -74,8 +93,11 @@ def registration_key(col: str = "reg_ans"):
 
 
 def claims_lines(lines: DataFrame) -> DataFrame:
-    """Distinct claims lines of eligible files with the trimmed key and the parsed amount."""
-    picked = claims_filter(eligible_lines(lines)).select(
+    """Distinct claims lines of eligible files with the trimmed key and the parsed amount.
+
+    The description test runs before the path pattern, so the pattern only sees claims lines.
+    """
+    picked = eligible_lines(claims_filter(lines)).select(
         "source_path", "line_no", "file_modified_at", "ano", "trimestre",
         registration_key().alias("reg_ans"), ledger_amount("vl_saldo_final").alias("valor"),
     )
@@ -99,8 +121,9 @@ def latest_path_periods(lines: DataFrame, n: int = 3) -> list[tuple[int, int]]:
     from .ranking import newest_periods
 
     cols = ["source_path"] + [c for c in ("ano", "trimestre") if c in lines.columns]
-    paths = lines.select(*cols).distinct()
-    periods = with_path_period(paths).where(is_data_file("source_path") & F.col("ano").isNotNull())
+    paths = with_path_period(lines.select(*cols).distinct())
+    data = is_data_file("source_path")
+    periods = paths.select(F.when(data, F.col("ano")).alias("ano"), F.when(data, F.col("trimestre")).alias("trimestre"))
     return newest_periods(periods, n)
 
 
@@ -110,11 +133,8 @@ def period_totals_latest(lines: DataFrame, n: int = 3) -> DataFrame:
     The chosen periods filter the lines as literals before the de-duplicating shuffle;
     lines stored partitioned by period are read only from those folders.
     """
-    from .ranking import period_filter
-
     chosen = latest_path_periods(lines, n)
-    recent = eligible_lines(lines).where(period_filter(chosen))
-    picked = claims_filter(recent).select(
+    picked = eligible_lines(claims_filter(lines), chosen).select(
         "source_path", "line_no", "ano", "trimestre",
         registration_key().alias("reg_ans"), ledger_amount("vl_saldo_final").alias("valor"),
     )
@@ -191,7 +211,7 @@ def approx_operators_per_period(lines: DataFrame, rsd: float = 0.01) -> DataFram
     The sketch is merged from partial aggregates, so a period's registrations are never
     gathered in one place; ``rsd`` bounds the relative standard error.
     """
-    picked = claims_filter(eligible_lines(lines)).select("ano", "trimestre", registration_key().alias("reg"))
+    picked = eligible_lines(claims_filter(lines)).select("ano", "trimestre", registration_key().alias("reg"))
     return (picked.where(F.col("reg").isNotNull())
             .groupBy("ano", "trimestre")
             .agg(F.approx_count_distinct("reg", rsd).cast("double").alias("approx_operators")))

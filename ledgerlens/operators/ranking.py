@@ -64,11 +64,16 @@ def period_filter(periods: list[tuple[int, int]], year_col: str = "ano", quarter
 
 
 def newest_periods(periods: DataFrame, n: int, year_col: str = "ano", quarter_col: str = "trimestre") -> list:
-    """The ``n`` greatest (year, quarter) pairs of ``periods``: at most ``n`` rows reach the driver."""
-    top = (periods.where(F.col(year_col).isNotNull() & F.col(quarter_col).isNotNull())
-           .select(year_col, quarter_col).distinct()
-           .orderBy(F.desc(year_col), F.desc(quarter_col)).limit(n))
-    return [(r[0], r[1]) for r in top.collect()]
+    """The ``n`` greatest non-NULL (year, quarter) pairs of ``periods``.
+
+    At most ``n + 1`` rows reach the driver. Missing periods sort last and are dropped
+    there rather than by a filter, because Catalyst would push a filter on derived
+    columns below the distinct and evaluate it once per input row.
+    """
+    top = (periods.select(year_col, quarter_col).distinct()
+           .orderBy(F.desc_nulls_last(year_col), F.desc_nulls_last(quarter_col)).limit(n + 1))
+    found = [(r[0], r[1]) for r in top.collect() if r[0] is not None and r[1] is not None]
+    return found[:n]
 
 
 def latest_periods(df: DataFrame, n: int = 3, year_col: str = "ano", quarter_col: str = "trimestre") -> DataFrame:

@@ -34,7 +34,7 @@ TOTALS_SCHEMA = T.StructType([
 
 def streaming_totals(lines: DataFrame) -> DataFrame:
     """The streaming plan: eligible claims lines, de-duplicated by line, summed per key."""
-    picked = claims_filter(eligible_lines(lines)).select(
+    picked = eligible_lines(claims_filter(lines)).select(
         *LINE_KEY, "ano", "trimestre", registration_key().alias("reg_ans"),
         ledger_amount("vl_saldo_final").alias("valor"))
     return (picked.dropDuplicates(LINE_KEY)
