@@ -39,21 +39,34 @@ def _unsafe(name: str) -> bool:
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One output batch per member, so at most one uncompressed member is held at a time.
+
+    The whole archive is checked first (``testzip`` streams every member through its
+    CRC), so a corrupt archive yields only its status row and never part of its members.
+    Input batches are bounded in bytes by ``spark.sql.execution.arrow.maxBytesPerBatch``.
+    """
+    cols = [f.name for f in MEMBER_SCHEMA.fields]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = []
+            emitted = 0
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    bad = archive.testzip()
+                    if bad is not None:
+                        raise zipfile.BadZipFile(f"bad CRC in member {bad}")
                     for info in archive.infolist():
                         if info.is_dir() or _unsafe(info.filename):
                             continue
                         data = archive.read(info)
-                        rows.append((path, f"{_strip_zip(path)}/{info.filename}", len(data), data, "read", None))
+                        yield pd.DataFrame([(path, f"{_strip_zip(path)}/{info.filename}", len(data), data, "read", None)],
+                                           columns=cols)
+                        emitted += 1
             except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, KeyError) as exc:
-                rows = [(path, None, None, None, "unreadable", f"{type(exc).__name__}: {exc}")]
-            if not rows:
-                rows = [(path, None, None, None, "empty", None)]
-            yield pd.DataFrame(rows, columns=[f.name for f in MEMBER_SCHEMA.fields])
+                yield pd.DataFrame([(path, None, None, None, "unreadable", f"{type(exc).__name__}: {exc}")],
+                                   columns=cols)
+                continue
+            if not emitted:
+                yield pd.DataFrame([(path, None, None, None, "empty", None)], columns=cols)
 
 
 def expand_archives(files: DataFrame) -> DataFrame:

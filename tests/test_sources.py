@@ -202,3 +202,16 @@ def test_very_long_quoted_field(spark):
     assert len(rows) == 2
     assert rows[0].descricao == 'Despesas com eventos "x" ' * 8000
     assert rows[1].reg_ans == "2"
+
+
+def test_archive_with_a_corrupt_member_yields_nothing(spark):
+    good = _zip({"a.csv": b"REG_ANS;DESCRICAO;VL_SALDO_FINAL\n1;Despesas com eventos;2\n" * 50,
+                 "b.csv": b"REG_ANS;DESCRICAO;VL_SALDO_FINAL\n3;Despesas com eventos;4\n" * 50})
+    # Made-up damage: flip bytes inside the second member's stored data.
+    cut = good.rfind(b"b.csv", 0, len(good) // 2 + len(good) // 4)
+    damaged = bytearray(good)
+    for i in range(cut + 40, cut + 60):
+        damaged[i] ^= 0xFF
+    files = spark.createDataFrame([("2025/1T2025.zip", damaged)], "path string, content binary")
+    assert archives.zip_scan(files).count() == 0
+    assert [r.status for r in archives.archive_report(files).collect()] == ["unreadable"]
