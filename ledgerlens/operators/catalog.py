@@ -31,7 +31,7 @@ def release_catalog(pages: DataFrame, root_url: str) -> DataFrame:
 
     A period published under several year folders keeps only its latest year's entries.
     """
-    links = _child_links(listing_links(pages)).cache()
+    links = _child_links(listing_links(pages))
     name = F.regexp_replace("href", "/", "")
     years = (links.where((F.col("url") == root_url) & F.col("href").endswith("/") & name.rlike(r"^[0-9]+\z"))
              .select(F.concat(F.col("url"), F.col("href")).alias("year_url"),
@@ -104,8 +104,7 @@ def listing_crawl_depth(pages: DataFrame, root_url: str, checkpoint_every: int =
                                 & ~F.col("href").contains("?") & ~F.col("href").contains(":"))
                     .select("url", F.concat(F.col("url"), F.col("href")).alias("target"))
                     .join(pages.select(F.col("url").alias("target")), "target", "left_semi")
-                    .distinct()
-                    .cache())
+                    .distinct())
     reached = pages.where(F.col("url") == root_url).select("url", F.lit(0).alias("depth"))
     frontier = reached
     depth = 0
