@@ -172,3 +172,41 @@ def test_options_undated_policy_strict_loads_and_collation(spark, data_root):
     assert binary == ["Alfa", "Zeta", "Ébano"]
     localized = [r.razao_social for r in analytics.operators_page(ops, 1, 10, collation="pt").collect()]
     assert localized == ["Alfa", "Ébano", "Zeta"]
+
+
+def test_blank_registration_is_a_null_key_that_never_joins(spark):
+    reg = _registry(spark, [("", "11222333000181", "VAZIO", "SP", "2020-01-01"),
+                            ("100001", "11444777000161", "BETA", "RJ", "2020-01-01")])
+    lines = _lines(spark, [("1T2025", "  ", "10,00", CLAIMS), ("1T2025", None, "5,00", CLAIMS),
+                           ("1T2025", " 100001\t", "1,00", CLAIMS)])
+    totals = {r.reg_ans: (r.valor_despesas, r.lines) for r in ledger.quarterly_totals(lines).collect()}
+    assert totals == {None: (Decimal("15.00000"), 2), "100001": (Decimal("1.00000"), 1)}
+    named = {(r.cnpj, r.razao_social) for r in ledger.consolidate_quarters(lines, reg).collect()}
+    assert named == {(None, None), ("11444777000161", "BETA")}
+
+
+def test_fact_gate_checks_length_not_check_digits(spark):
+    batches = spark.createDataFrame(
+        [("11.222.333/0001-82", " DELTA ", "1", "2025", "10,5", 1, None),
+         ("11222333000182", "DELTA", "1", "2025", "10,5", 1, None),
+         ("1122233300018", "CURTO", "1", "2025", "1", 1, None)],
+        "cnpj string, razao_social string, trimestre string, ano string, valor_despesas string, batch_id long, "
+        "loaded_at timestamp")
+    gated = warehouse.expense_gate(batches).collect()
+    assert [(r.cnpj, r.razao_social, r.valor_despesas) for r in gated] == \
+        [("11222333000182", "DELTA", Decimal("10.50000"))] * 2
+    ops = _dim(spark, [("11222333000182", "DELTA", None)])
+    empty = spark.createDataFrame([], "cnpj string, razao_social string, trimestre int, ano int, "
+                                      "valor_despesas decimal(18,5)")
+    merged, quarantined = warehouse.load_expenses(batches, empty, ops)
+    # The same key twice in one run is quarantined, not summed.
+    assert merged.count() == 0
+    assert {r.reason for r in quarantined.collect()} == {"duplicate_key"}
+
+
+def test_ties_are_broken_by_key(spark):
+    facts = spark.createDataFrame(
+        [("c", "N", 1, 2025, Decimal("5")), ("a", "N", 1, 2025, Decimal("5")), ("b", "N", 1, 2025, Decimal("5"))],
+        "cnpj string, razao_social string, trimestre int, ano int, valor_despesas decimal(18,5)")
+    ops = _dim(spark, [])
+    assert [r.cnpj for r in analytics.top_operators(facts, ops, 2).collect()] == ["a", "b"]
