@@ -12,6 +12,7 @@ group of bounded size at a time.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +30,9 @@ from .token_counts import share_file
 #: Tokens that are packed together, which bounds a task's memory and the share of padding.
 GROUP_TOKENS = 1_000_000
 #: Entries of a worker's table of encoded words; a full table is started anew.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 800_000
+#: Documents that are encoded together.
+_TOGETHER = 100
 _ID_BYTES = 4
 
 
@@ -48,27 +51,29 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> bytes:
+    def _words(self, text: str) -> list[str]:
         if any(mark in text for mark in self.unsplit):
-            return self._encode([text])[0]
+            return [text]
         try:
             text.encode("latin-1")
-            words = text.lower().split()  # in Latin-1, lower case keeps the normal form
         except UnicodeEncodeError:
-            words = text.split()
+            return text.split()
+        return text.lower().split()  # in Latin-1, lower case keeps the normal form
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The identifiers of each text; words that are new in these texts are encoded together."""
         known = self.known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            pass
         if len(known) > WORDS_KEPT:
             known.clear()
-        new = list(set(words).difference(known))
+        split = [self._words(text) for text in texts]
+        found = [list(map(known.get, words)) for words in split]
+        new = list({word for words, ids in zip(split, found, strict=True) if None in ids
+                    for word, i in zip(words, ids, strict=True) if i is None})
         known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(known.__getitem__, words))
+        return [b"".join(map(known.__getitem__, words) if None in ids else ids)
+                for words, ids in zip(split, found, strict=True)]
 
 
 @lru_cache(maxsize=2)
@@ -148,10 +153,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
             return out[[key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
 
         for batch in batches:
-            for k, content in zip(batch[key], batch["text"], strict=True):
-                keys.append(k)
-                encoded.append(encoder.ids(content) + end)
-                tokens += len(encoded[-1]) // _ID_BYTES
+            for first in range(0, len(batch), _TOGETHER):
+                part = batch.iloc[first:first + _TOGETHER]
+                keys += list(part[key])
+                encoded += [ids + end for ids in encoder.ids(list(part["text"]))]
+                tokens += sum(map(len, encoded[-len(part):])) // _ID_BYTES
                 if tokens >= GROUP_TOKENS:
                     yield packed()
                     keys, encoded, tokens = [], [], 0

@@ -8,12 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.tables import read_table
 
+from .decision_list import judge_quality
+from .fingerprints import compare_with_edits
+from .language import identify_languages
+from .mixing import mix_to_targets
+from .ngram_join import ngram_join
 from .packing import pack_documents
+from .quality_model import score_quality
 from .sharding import assign_shards
 from .token_counts import count_tokens
 from .url_rules import judge_urls, rule_table
@@ -22,6 +28,14 @@ from .url_rules import judge_urls, rule_table
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
              ("block", "com/de/")]
 
+#: Shares of tokens wanted from good documents, low-quality ones and ones with toxic passages.
+DOMAIN_TARGETS = {"good": 0.95, "junk": 0.04, "toxic": 0.01}
+
+
+def _hash_group(groups: int) -> Column:
+    """A fixed group of each document, by which rows are held out from learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % groups
+
 
 def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -51,3 +65,40 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every crawled page's URL."""
     return judge_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near copies and number of links of every document, at a 5-word Jaccard similarity of 0.8."""
+    return ngram_join(read_table(spark, folder, "documents"), similarity=0.8, n=5)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text counts of every document and whether the base test and the learned rules keep it."""
+    judged = judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "rule")
+
+
+def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use every document so that good, junk and toxic tokens meet their target shares."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "good")
+    labelled = read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+    return mix_to_targets(read_table(spark, folder, "documents"), labelled, DOMAIN_TARGETS)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of every document, learned without a fifth of them."""
+    scores = score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
+                           threshold=0.3, learn=_hash_group(5) != 0)
+    return scores.select("doc_id", (_hash_group(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned without a third of them."""
+    found = identify_languages(read_table(spark, folder, "documents"), learn=_hash_group(3) != 1)
+    return found.select("doc_id", (_hash_group(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return compare_with_edits(read_table(spark, folder, "documents"))
