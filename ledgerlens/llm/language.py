@@ -71,7 +71,7 @@ def _cluster(rows: np.ndarray, most: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def fit_centroids(texts: list[str], languages: np.ndarray, clusters: int = 4, tolerance: float = 0.5) -> Centroids:
+def fit_centroids(texts: list[str], languages: np.ndarray, clusters: int = 4, tolerance: float = 0.2) -> Centroids:
     """Fit centroids. A text is accepted from ``tolerance`` times the cosine that 99 % of the texts reach."""
     if not len(texts):
         return Centroids([], np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), 1.0)

@@ -25,7 +25,10 @@ from .samples import labelled_documents
 WORDS_PER_DOMAIN = 300
 #: Sampled documents that a telling word occurs in, at least.
 LEAST_DOCUMENTS = 5
-_STEPS = 50
+#: Telling words in a text that are told apart by number; more count as so many.
+MOST_WORDS = 8
+#: Gradient steps at most; a few suffice.
+MOST_STEPS = 30
 _CLOSE = 1e-6
 
 
@@ -33,37 +36,49 @@ def _words(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), " ")
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], sample: int = 20_000,
-                      key: str = "doc_id", text: str = "text") -> Column:
-    """Each domain's probability given a text, as an array column in the order of ``domains``.
+def domain_scores(docs: DataFrame, labelled: DataFrame, domains: list[str], sample: int = 20_000,
+                  key: str = "doc_id", text: str = "text") -> Column:
+    """Each domain's log probability given a text, up to a constant, as an array column in the order of ``domains``.
 
     ``labelled`` has the key and ``domain``. For every domain, the words that occur
-    significantly more often in its documents are found. A text's score for a domain is the
-    log prior and, for each domain's telling words in the text, their mean log ratio.
+    significantly more often in its documents are found. How many of them a text has, none
+    included, then tells for or against each domain as it did in the labelled documents.
     """
-    taught = labelled_documents(docs.select(key, F.col(text).alias("text")), labelled, sample, key)
     numbers = range(len(domains))
-    found = taught.select(F.array_distinct(_words(F.col("text"))).alias("words"),
-                          *(F.col("domain").eqNullSafe(d).cast("long").alias(f"is_{i}") for i, d in enumerate(domains)))
-    sums = found.agg(*(F.coalesce(F.sum(f"is_{i}"), F.lit(0)) for i in numbers)).first()
-    total = sum(sums)
-    prior = [np.log((n + 1) / (total + len(domains))) for n in sums]
-
-    counts = (found.select(F.explode("words").alias("word"), *(f"is_{i}" for i in numbers))
-              .groupBy("word").agg(F.count("*").alias("n"), *(F.sum(f"is_{i}").alias(f"n_{i}") for i in numbers))
+    labelled = labelled.where(F.col("domain").isin(domains))
+    taught = (labelled_documents(docs.select(key, F.col(text).alias("text")), labelled, sample, key)
+              .select("domain", F.array_distinct(_words(F.col("text"))).alias("words")))
+    held = dict(taught.groupBy("domain").count().collect())
+    sizes = [held.get(d, 0) for d in domains]
+    total = max(sum(sizes), 1)
+
+    counts = (taught.select("domain", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n_{i}") for i, d in enumerate(domains)))
               .where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("word") != "")))
-    ratios = [F.log((F.col(f"n_{i}") + 0.5) / (sums[i] + 1)) - F.log((F.col("n") + 0.5) / (total + 1)) for i in numbers]
-    scores: list[Column] = [F.lit(float(p)) for p in prior]
+    expected = [F.col("n") * (size / total) for size in sizes]
+    excess = [(F.col(f"n_{i}") - e) / F.sqrt(e + 1) for i, e in enumerate(expected)]
+    is_telling = [(F.col(f"n_{i}") > 2 * e) & (excess[i] > 3) for i, e in enumerate(expected)]
+    telling = counts.select("word", *(F.when(t, excess[i]).alias(f"excess_{i}") for i, t in enumerate(is_telling)))
+    telling = telling.where(F.greatest(F.lit(0.0), *(f"excess_{i}" for i in numbers)) > 0).checkpoint()
+    present = []
     for i in numbers:
-        expected = F.col("n") * (sums[i] / max(total, 1))
-        telling = (counts.where((ratios[i] > np.log(2)) & (F.col(f"n_{i}") > expected + 3 * F.sqrt(expected)))
-                   .orderBy(((F.col(f"n_{i}") - expected) / F.sqrt(expected + 1)).desc(), "word")
-                   .limit(WORDS_PER_DOMAIN).select("word", *ratios).collect())
-        if telling:
-            present = F.size(F.array_intersect(_words(F.col(text)), F.array(*(F.lit(row[0]) for row in telling))))
-            means = np.mean([row[1:] for row in telling], axis=0)
-            scores = [score + present * float(mean) for score, mean in zip(scores, means, strict=True)]
-    return F.array(*scores)
+        best = (telling.where(F.col(f"excess_{i}") > 0).orderBy(F.desc(f"excess_{i}"), "word")
+                .limit(WORDS_PER_DOMAIN).select("word").collect())
+        words = F.array(*(F.lit(row[0]) for row in best)).cast("array<string>")
+        present.append(lambda held, words=words: F.least(F.size(F.array_intersect(held, words)), F.lit(MOST_WORDS)))
+
+    seen = taught.select("domain", *(p(F.col("words")).alias(f"p_{i}") for i, p in enumerate(present)))
+    tally = np.ones((len(domains), MOST_WORDS + 1, len(domains)))  # by list, words present and domain
+    for domain, *found, count in seen.groupBy(*seen.columns).count().collect():
+        for i, p in enumerate(found):
+            tally[i, p, domains.index(domain)] += count
+    chances = np.log(tally / tally.sum(axis=1, keepdims=True))
+    tables = [[F.array(*(F.lit(float(v)) for v in chances[i, :, d])) for i in numbers] for d in numbers]
+    prior = [float(np.log((n + 1) / (total + len(domains)))) for n in sizes]
+    found = [p(_words(F.col(text))) for p in present]
+    return F.transform(
+        F.array(F.array(*found)),
+        lambda p: F.array(*(sum((tables[d][i][p[i]] for i in numbers), F.lit(prior[d])) for d in numbers)))[0]
 
 
 def _softmax(scores: Column) -> Column:
@@ -80,7 +95,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     at random, by a hash of the key, so that it equals the rate on average.
 
     A NULL or empty text has no tokens, the prior's posteriors and a rate like any other.
-    Labels of other domains, or NULL, count as none of the domains. Repeated rows get equal
+    Labels of other domains, or NULL, teach nothing. Repeated rows get equal
     values; an empty table gives an empty result. Other columns are ignored.
     """
     work_dir(docs.sparkSession)
@@ -88,7 +103,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     numbers = range(len(domains))
     share = np.array([targets[d] for d in domains], dtype=float)
     share /= share.sum()
-    scores = domain_posteriors(docs, labelled, domains, key=key, text=text)
+    scores = domain_scores(docs, labelled, domains, key=key, text=text)
     content = F.coalesce(F.col(text), F.lit(""))
     n_words = F.when(content == "", 0).otherwise(F.length(content) - F.length(F.replace(content, F.lit(" "), F.lit(""))) + 1)
     judged = (docs.select(F.col(key).alias(key), n_words.cast("long").alias("tokens"), scores.alias("scores"))
@@ -96,26 +111,23 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     judged = judged.checkpoint()  # every step reads it; texts are read once
 
     chance = [F.col("posteriors")[i] for i in numbers]
-    steps: list[np.ndarray] = []
+    weighted = [F.col("tokens") * c for c in chance]
+    row = judged.agg(*(F.sum(w * c) for w in weighted for c in chance)).first()
+    # How the domains' totals answer to a step. Scaled by it, no step overshoots.
+    response = np.linalg.pinv(np.array([value or 0.0 for value in row]).reshape(len(domains), -1))
     rate = F.lit(1.0)
-    goal = None
-    while len(steps) < _STEPS:
-        # Totals by domain, and how they answer to a step by the documents that still have a rate.
-        current = judged.withColumn("rate", rate)
-        active = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
-        row = current.agg(*(F.sum(F.col("rate") * F.col("tokens") * c) for c in chance),
-                          *(F.sum(active * a * b) for a in chance for b in chance)).first()
-        held = np.array([value or 0.0 for value in row])
-        totals, response = held[: len(domains)], held[len(domains) :].reshape(len(domains), -1)
+    goal, left = None, np.inf
+    for _ in range(MOST_STEPS):
+        totals = np.array([value or 0.0 for value in judged.agg(*(F.sum(rate * w) for w in weighted)).first()])
         if goal is None:
             wanted = share > 0
             goal = share * (tokens if tokens is not None else min(totals[wanted] / share[wanted]))
-        if np.abs(totals - goal).max() <= _CLOSE * max(goal.sum(), 1.0):
-            break
-        step = np.linalg.lstsq(response, totals - goal, rcond=1e-9)[0]
-        steps.append(step)
-        # A step lowers each rate by its document's share in the gradient; no rate falls below nothing.
-        rate = F.greatest(F.lit(0.0), rate - sum((c * float(s) for c, s in zip(chance, step, strict=True)), F.lit(0.0)))
+        before, left = left, np.abs(totals - goal).sum()
+        if left <= _CLOSE * goal.sum() or left > 0.99 * before:
+            break  # met, or as near as rates that aren't negative come
+        # A document's rate falls by its part in the gradient, but not below nothing.
+        step = sum((c * float(s) for c, s in zip(chance, response @ (totals - goal), strict=True)), F.lit(0.0))
+        rate = F.greatest(F.lit(0.0), rate - step)
     even = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
     return judged.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + even).cast("int"))
 
