@@ -14,9 +14,9 @@ from .text import strip_ws
 
 AMOUNT_TYPE = "decimal(18,5)"
 
-_READABLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_LOADER_READABLE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_LOADER_CHARSET = r"^[0-9.,-]+$"
+_READABLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_LOADER_READABLE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_LOADER_CHARSET = r"^[0-9.,-]+\z"
 
 
 def _comma_as_point(text: Column) -> Column:

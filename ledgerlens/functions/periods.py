@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The last path segment holding a token wins, and the first token within it: the greedy
 # prefix reaches the last '/' whose following segment still matches.
-_TOKEN_IN_PATH = r"(?i)^(?:.*/)?[^/]*?([1-4]T[0-9]{4})"
+TOKEN_IN_PATH = r"(?i)^(?:.*/)?[^/]*?([1-4]T[0-9]{4})"
 # Statement file extensions, compared in lower case.
 DATA_SUFFIXES = ("csv", "txt", "xlsx")
 
@@ -22,7 +22,7 @@ def path_token(col: Column | str) -> Column:
     Year and quarter are substrings of this one expression, so a projection that needs
     both runs the pattern once per row (Spark shares common subexpressions).
     """
-    return F.regexp_extract(_c(col), _TOKEN_IN_PATH, 1)
+    return F.regexp_extract(_c(col), TOKEN_IN_PATH, 1)
 
 
 def path_quarter(col: Column | str) -> Column:

@@ -164,8 +164,9 @@ def period_from_path(lines: DataFrame) -> DataFrame:
 
 
 def _late_threshold(months: int):
-    """Timestamp at 00:00 UTC of the first day of the line's quarter plus ``months``."""
-    return F.to_timestamp(F.add_months(quarter_start(F.col("ano"), F.col("trimestre")), months))
+    """Timestamp at 00:00 UTC of the first day of the line's quarter plus ``months``, whatever the session's zone."""
+    day = F.add_months(quarter_start(F.col("ano"), F.col("trimestre")), months)
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)
 
 
 def late_restatements(lines: DataFrame, months: int = 7) -> DataFrame:
@@ -181,16 +182,15 @@ def late_restatements(lines: DataFrame, months: int = 7) -> DataFrame:
 
 def late_files(lines: DataFrame, months: int = 7) -> DataFrame:
     """Files that landed at or after their period's first day plus ``months`` (restatements)."""
-    per_file = (lines.select("source_path", "line_no", "file_modified_at")
-                .groupBy("source_path")
-                .agg(F.max("file_modified_at").alias("file_modified_at"),
-                     F.countDistinct("line_no").cast("long").alias("lines")))
-    tagged = with_path_period(per_file).where(F.col("ano").isNotNull())
     threshold = _late_threshold(months)
-    late = tagged.where(F.col("file_modified_at") >= threshold)
+    # A file lands at one time, so lines of files that came on time go before the count.
+    late = (with_path_period(lines.select("source_path", "line_no", "file_modified_at"))
+            .where(F.col("ano").isNotNull() & (F.col("file_modified_at") >= threshold)))
+    per_file = late.groupBy("source_path", "ano", "trimestre").agg(
+        F.max("file_modified_at").alias("file_modified_at"), F.countDistinct("line_no").cast("long").alias("lines"))
     days = F.floor((F.unix_micros(F.col("file_modified_at")) - F.unix_micros(threshold)) / F.lit(86_400_000_000))
-    return late.select("source_path", "ano", "trimestre", "file_modified_at", "lines",
-                       days.cast("int").alias("days_late"))
+    return per_file.select("source_path", "ano", "trimestre", "file_modified_at", "lines",
+                           days.cast("int").alias("days_late"))
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:

@@ -199,12 +199,12 @@ def load_expenses(batches: DataFrame, stored: DataFrame, operators: DataFrame,
 
 def _summary_gate_columns(batches: DataFrame) -> DataFrame:
     name = strip_spaces("razao_social")
-    uf = F.upper(strip_spaces("uf"))
+    state = strip_spaces("uf")
     measures = {m: loader_amount(m) for m in SUMMARY_MEASURES}
-    shape_ok = (F.coalesce(name != "", F.lit(False)) & F.coalesce(F.length(uf) == 2, F.lit(False)))
+    shape_ok = (F.coalesce(name != "", F.lit(False)) & F.coalesce(F.length(state) == 2, F.lit(False)))
     for m in SUMMARY_MEASURES:
         shape_ok = shape_ok & loader_charset_ok(m)
-    return batches.select("batch_id", name.alias("razao_social"), uf.alias("uf"),
+    return batches.select("batch_id", name.alias("razao_social"), F.upper(state).alias("uf"),
                           *[v.alias(m) for m, v in measures.items()], shape_ok.alias("_shape_ok"))
 
 

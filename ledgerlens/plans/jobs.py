@@ -58,7 +58,8 @@ def etl_run(spark: SparkSession, files: DataFrame, registry: DataFrame, out_dir:
     """
     manifest = ingest.file_manifest(files)
     chosen = newest_periods(manifest.select("ano", "trimestre"), periods)
-    statements = ingest.ledger_ingest_files(files)
+    # Files of other periods are neither unpacked nor parsed.
+    statements = ingest.ingest_to(files, f"{out_dir}/parquet/landed", chosen).statements
     consolidated = ledger.consolidate_statements(statements, chosen, registry)
     consolidated.write.mode("errorifexists").parquet(f"{out_dir}/parquet/consolidated")
     consolidated = spark.read.parquet(f"{out_dir}/parquet/consolidated")

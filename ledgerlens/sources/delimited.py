@@ -1,158 +1,134 @@
 """Delimited text files of unknown dialect, stored as rows of bytes.
 
-The dialect of each file is settled before its rows are read, and each file is read once:
-
-1. Encoding: UTF-8 when the bytes are valid UTF-8 (a leading BOM is dropped), else
-   Latin-1. Both checks run on the JVM (``is_valid_utf8``, ``decode``).
-2. Records: the text is cut into records by a quote-aware pattern, so a quoted field
-   may hold a separator or a line break; empty lines produce no record.
-3. Layout: the first record is the header. A small pandas UDF, fed only the header,
-   tries ``;``, comma, tab and pipe in order and keeps the first separator whose fields
-   carry the registration, description and closing-balance roles. It also returns the
-   field pattern for that separator.
-4. Fields: every later record is split by that pattern on the JVM (one compiled pattern
-   per separator) and the three role fields are picked by position and unquoted.
-
-A file whose header matches no separator is reported as ``skipped``.
+Each file's dialect is settled before its rows are read: UTF-8 when the bytes are valid
+UTF-8 (a leading BOM is dropped), else Latin-1; then the first separator whose header line
+carries the registration, description and closing-balance roles. The standard ``csv`` reader
+then streams the records. A quote opens a quoted field only at the start of a field, so a
+stray quote inside plain text stays text. A file whose header fits no separator is skipped.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import ledger_amount
-from ..functions.headers import SEPARATORS, assign_roles, choose_layout, norm_key, split_header
+from ..functions.headers import SEPARATORS, assign_roles, norm_key, role_positions
 from ..session import ship_package
+from .stage_files import BOM
 
-# A record: runs of ordinary characters and complete quoted strings (which may span
-# lines); a stray quote with no partner is kept as a plain character. Possessive runs
-# keep the number of loop iterations (and Java's regex recursion) per record small.
-_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"|")++'
-
-_JAVA_ESCAPES = {";": ";", ",": ",", "\t": r"\t", "|": r"\|"}
-
-LAYOUT_TYPE = T.StructType([
-    T.StructField("separator", T.StringType()),
-    T.StructField("field_regex", T.StringType()),
-    T.StructField("reg_pos", T.IntegerType()),
-    T.StructField("desc_pos", T.IntegerType()),
-    T.StructField("val_pos", T.IntegerType()),
-])
+#: Rows handed to Spark at once, whatever the size of the file.
+ROWS_AT_ONCE = 10_000
 
+_FILE_COLUMNS = ["path", "encoding", "separator", "status", "data_lines"]
+_FILE_SCHEMA = "path string, encoding string, separator string, status string, data_lines long"
+_ROW_COLUMNS = ["path", "reg_ans", "descricao", "vl_raw"]
+_HEADER_COLUMNS = ["path", "pos", "name", "norm_key", "role"]
 
-def field_regex(sep: str) -> str:
-    """Java pattern matching each field of a record separated by ``sep``."""
-    s = _JAVA_ESCAPES.get(sep)
-    if s is None:
-        s = "\\Q" + sep + "\\E"
-    cls = sep if sep != "\t" else r"\t"
-    return rf'(?<=^|{s})(?:"(?:[^"]++|"")*+"(?={s}|$)|[^{cls}]*+)'
 
+def decode(content: bytes) -> tuple[str, str]:
+    """(text, encoding) of a file's bytes."""
+    try:
+        return content.decode("utf-8").removeprefix(BOM), "UTF-8"
+    except UnicodeDecodeError:
+        return content.decode("latin-1"), "ISO-8859-1"
 
-def _layout(header: str | None, separators: tuple[str, ...] = SEPARATORS) -> tuple:
-    found = choose_layout(header, separators)
-    if found is None:
-        return (None, None, None, None, None)
-    sep, _, pos = found
-    return (sep, field_regex(sep), pos["reg"] + 1, pos["desc"] + 1, pos["val"] + 1)
 
+def records(text: str, separator: str) -> Iterator[list[str]]:
+    """Fields of each record; empty lines and lines of nothing but white space are left out."""
+    csv.field_size_limit(sys.maxsize)
+    for fields in csv.reader(io.StringIO(text, newline=""), delimiter=separator):
+        if len(fields) > 1 or (fields and fields[0].strip()):
+            yield fields
 
-def _layout_udf(separators: tuple[str, ...]):
-    """Pandas UDF choosing each header's layout among ``separators``, tried in order."""
-    @F.pandas_udf(LAYOUT_TYPE)
-    def layout(header: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_layout(h, separators) for h in header], columns=[f.name for f in LAYOUT_TYPE.fields])
-    return layout
 
+def settle(text: str, separators: tuple[str, ...] = SEPARATORS) -> tuple[str, list[str], dict[str, int]] | None:
+    """First separator whose header carries all three roles: (separator, header names, positions)."""
+    for separator in separators:
+        names = next(records(text, separator), [])
+        positions = role_positions(names)
+        if len(positions) == 3:
+            return separator, names, positions
+    return None
 
-def unquote(field: Column) -> Column:
-    """A quoted field without its outer quotes and with doubled quotes undone."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
+def statement_fields(text: str, separator: str, positions: dict[str, int]) -> Iterator[tuple[str | None, ...]]:
+    """Registration, description and closing balance of each data record; a short record has None."""
+    places = [positions[role] for role in ("reg", "desc", "val")]
+    rows = records(text, separator)
+    next(rows)
+    for fields in rows:
+        yield tuple(fields[i] if i < len(fields) else None for i in places)
 
-def decoded(files: DataFrame) -> DataFrame:
-    """``path, encoding, records`` for every .csv/.txt row of ``files`` (``path, content``)."""
-    text_files = files.where(F.lower("path").rlike(r"\.(csv|txt)$")).select("path", "content")
-    raw = F.col("content").cast("string")
-    utf8 = F.is_valid_utf8(raw)
-    text = F.regexp_replace(F.when(utf8, raw).otherwise(F.decode("content", "ISO-8859-1")), r"^\x{FEFF}", "")
-    return text_files.select(
-        "path",
-        F.when(utf8, F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),
-        F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"),
-    )
 
+def batched(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Frames of at most ``ROWS_AT_ONCE`` rows."""
+    held: list[tuple] = []
+    for row in rows:
+        held.append(row)
+        if len(held) == ROWS_AT_ONCE:
+            yield pd.DataFrame(held, columns=columns)
+            held = []
+    if held:
+        yield pd.DataFrame(held, columns=columns)
 
-def profiled(files: DataFrame, separators: tuple[str, ...] = SEPARATORS) -> DataFrame:
-    """Decoded files with their layout (NULL separator when no separator fits).
 
-    ``separators`` are tried in order; a caller who knows the dialect can pass one.
-    """
+def _text_files(files: DataFrame) -> DataFrame:
     ship_package(files.sparkSession)
-    dec = decoded(files)
-    return dec.withColumn("layout", _layout_udf(tuple(separators))(F.try_element_at("records", F.lit(1))))
+    return files.where(F.lower("path").rlike(r"\.(csv|txt)\z")).select("path", "content")
 
 
 def delimited_scan(files: DataFrame, separators: tuple[str, ...] = SEPARATORS) -> DataFrame:
     """Per text file: encoding, chosen separator, ``read``/``skipped`` and its data-line count."""
-    prof = profiled(files, separators)
-    read = F.col("layout.separator").isNotNull()
-    return prof.select(
-        "path", "encoding", F.col("layout.separator").alias("separator"),
-        F.when(read, F.lit("read")).otherwise(F.lit("skipped")).alias("status"),
-        F.when(read, (F.size("records") - 1).cast("long")).alias("data_lines"),
-    )
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path, content in zip(batch["path"], batch["content"]):
+                text, encoding = decode(content)
+                layout = settle(text, separators)
+                lines = sum(1 for _ in records(text, layout[0])) - 1 if layout else None
+                found.append((path, encoding, layout and layout[0], "read" if layout else "skipped", lines))
+            yield pd.DataFrame(found, columns=_FILE_COLUMNS).astype({"data_lines": "Int64"})
+
+    return _text_files(files).mapInPandas(scan, _FILE_SCHEMA)
 
 
 def text_rows(files: DataFrame, separators: tuple[str, ...] = SEPARATORS) -> DataFrame:
     """``path, reg_ans, descricao, vl_raw`` of every data record of every readable text file."""
-    prof = profiled(files, separators).where(F.col("layout.separator").isNotNull())
-    recs = prof.select("path", "layout", F.posexplode("records").alias("i", "record")).where(F.col("i") > 0)
-    fields = F.regexp_extract_all(F.col("record"), F.col("layout.field_regex"), 0)
-    with_fields = recs.select("path", "layout", fields.alias("f"))
-
-    def pick(pos: str) -> Column:
-        return unquote(F.try_element_at(F.col("f"), F.col(f"layout.{pos}")))
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                text, _ = decode(content)
+                layout = settle(text, separators)
+                if layout:
+                    rows = statement_fields(text, layout[0], layout[2])
+                    yield from batched(((path, *row) for row in rows), _ROW_COLUMNS)
 
-    return with_fields.select("path", pick("reg_pos").alias("reg_ans"), pick("desc_pos").alias("descricao"),
-                              pick("val_pos").alias("vl_raw"))
+    return _text_files(files).mapInPandas(read, ", ".join(f"{c} string" for c in _ROW_COLUMNS))
 
 
 def text_statement_rows(files: DataFrame, separators: tuple[str, ...] = SEPARATORS) -> DataFrame:
     """Text rows with the closing balance read by the ledger rule."""
     return text_rows(files, separators).select("path", "reg_ans", "descricao",
-                                   ledger_amount("vl_raw").alias("vl_saldo_final"))
-
-
-HEADER_FIELD_SCHEMA = T.StructType([
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("norm_key", T.StringType()),
-    T.StructField("role", T.StringType()),
-])
-
-
-def _header_fields(header: str | None, sep: str | None) -> list[tuple]:
-    if header is None or sep is None:
-        return []
-    names = split_header(header, sep)
-    roles = assign_roles(names)
-    return [(i + 1, n, norm_key(n), r) for i, (n, r) in enumerate(zip(names, roles))]
-
-
-@F.pandas_udf(T.ArrayType(HEADER_FIELD_SCHEMA))
-def _header_fields_udf(header: pd.Series, sep: pd.Series) -> pd.Series:
-    return pd.Series([_header_fields(h, s) for h, s in zip(header, sep)])
+                                               ledger_amount("vl_raw").alias("vl_saldo_final"))
 
 
 def harmonize_headers(files: DataFrame) -> DataFrame:
     """Header fields of every readable text file with their key and assigned role."""
-    ship_package(files.sparkSession)
-    prof = profiled(files).where(F.col("layout.separator").isNotNull())
-    fields = _header_fields_udf(F.try_element_at("records", F.lit(1)), F.col("layout.separator"))
-    return prof.select("path", F.explode(fields).alias("h")).select("path", "h.pos", "h.name", "h.norm_key", "h.role")
+    def fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path, content in zip(batch["path"], batch["content"]):
+                layout = settle(decode(content)[0])
+                names = layout[1] if layout else []
+                found += [(path, i, name, norm_key(name), role)
+                          for i, (name, role) in enumerate(zip(names, assign_roles(names)), start=1)]
+            yield pd.DataFrame(found, columns=_HEADER_COLUMNS)
+
+    return _text_files(files).mapInPandas(fields, "path string, pos int, name string, norm_key string, role string")

@@ -17,13 +17,14 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import AMOUNT_TYPE, workbook_text_amount
 from ..functions.headers import role_positions
 from ..session import ship_package
+from .archives import UNREADABLE
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -90,6 +91,7 @@ def _sheets(book: zipfile.ZipFile) -> tuple[list[tuple[str, str]], str | None]:
 
 def _rows(book: zipfile.ZipFile, part: str, strings: list[str]):
     """(row number, {column index: (text, is_numeric)}) for each row of a sheet."""
+    number = 0
     with book.open(part) as fh:
         for _, el in ET.iterparse(fh):
             if el.tag != f"{_MAIN}row":
@@ -113,12 +115,16 @@ def _rows(book: zipfile.ZipFile, part: str, strings: list[str]):
                     cells[idx] = (v.text if v is not None else None, False)
                 else:
                     cells[idx] = (v.text if v is not None else None, v is not None and v.text is not None)
-            yield int(el.get("r") or 0), cells
+            number = int(el.get("r") or number + 1)  # rows without a number follow the one before
+            yield number, cells
             el.clear()
 
 
 def read_workbook(path: str, content: bytes) -> list[tuple]:
-    """Statement rows of one workbook, or a single status row when it cannot be read."""
+    """Statement rows of one workbook, or a single status row when it cannot be read.
+
+    The rows are held until the workbook has been read to its end; a sheet has about a million at most.
+    """
     out = []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as book:
@@ -143,7 +149,7 @@ def read_workbook(path: str, content: bytes) -> list[tuple]:
                         continue
                     val, numeric = cells.get(positions["val"], (None, False))
                     out.append((path, sheet_name, number, reg, desc, val, bool(numeric), "read"))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, EOFError, ValueError) as exc:
+    except (*UNREADABLE, ET.ParseError) as exc:
         return [(path, None, None, None, None, None, None, f"unreadable: {type(exc).__name__}")]
     return out
 
@@ -164,6 +170,12 @@ def workbook_rows(files: DataFrame) -> DataFrame:
     return books.mapInPandas(_read_batches, ROW_SCHEMA)
 
 
+def cell_amount() -> Column:
+    """The amount of ``val_text``: a number cell as it is, else by the rule for text cells."""
+    numeric = F.coalesce(F.col("val_text").try_cast(AMOUNT_TYPE), F.lit(0).cast(AMOUNT_TYPE))
+    return F.when(F.col("val_numeric"), numeric).otherwise(workbook_text_amount("val_text"))
+
+
 def xlsx_scan(files: DataFrame) -> DataFrame:
     """``path, sheet, row_number, reg_ans, descricao, vl_saldo_final`` of readable workbooks.
 
@@ -171,6 +183,4 @@ def xlsx_scan(files: DataFrame) -> DataFrame:
     the decimal point; unreadable or empty amounts give 0.
     """
     rows = workbook_rows(files).where(F.col("status") == "read")
-    numeric = F.coalesce(F.col("val_text").try_cast(AMOUNT_TYPE), F.lit(0).cast(AMOUNT_TYPE))
-    amount = F.when(F.col("val_numeric"), numeric).otherwise(workbook_text_amount("val_text"))
-    return rows.select("path", "sheet", "row_number", "reg_ans", "descricao", amount.alias("vl_saldo_final"))
+    return rows.select("path", "sheet", "row_number", "reg_ans", "descricao", cell_amount().alias("vl_saldo_final"))
