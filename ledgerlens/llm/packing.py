@@ -30,9 +30,9 @@ from .token_counts import share_file
 #: Tokens that are packed together, which bounds a task's memory and the share of padding.
 GROUP_TOKENS = 1_000_000
 #: Entries of a worker's table of encoded words; a full table is started anew.
-WORDS_KEPT = 800_000
+WORDS_KEPT = 1_200_000
 #: Documents that are encoded together.
-_TOGETHER = 100
+_TOGETHER = 400
 _ID_BYTES = 4
 
 
@@ -48,10 +48,30 @@ class WordEncoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         #: Texts that hold one of these are encoded whole: str.split() cuts at the separators, the vocabulary doesn't.
         self.unsplit = [*(token.content for token in added), "\x1c", "\x1d", "\x1e", "\x1f"]
+        #: Tokens that end a word, by number.
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        """The identifiers of different words.
+
+        Most words are letters with at most one mark after them. They are encoded as one text,
+        which is much faster, and told apart by the tokens that end a run of letters or a mark.
+        """
+        runs = {word: 1 if word.isalpha() else 2 for word in words
+                if max(word) < "\u0100" and (word.isalpha() or word[:-1].isalpha() and word[-1] in ".,;:!?")}
+        found = {}
+        if runs and self.ends.any():
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, dtype="<u4")
+            cuts = (np.flatnonzero(self.ends[ids]) + 1)[np.cumsum(list(runs.values())) - 1] * _ID_BYTES
+            data = ids.tobytes()
+            found = dict(zip(runs, map(data.__getitem__, map(slice, [0, *cuts[:-1]], cuts)), strict=True))
+        rest = [word for word in words if word not in found]
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        found.update((word, array("I", e.ids).tobytes()) for word, e in zip(rest, encoded, strict=True))
+        return found
 
     def _words(self, text: str) -> list[str]:
         if any(mark in text for mark in self.unsplit):
@@ -69,11 +89,12 @@ class WordEncoder:
             known.clear()
         split = [self._words(text) for text in texts]
         found = [list(map(known.get, words)) for words in split]
-        new = list({word for words, ids in zip(split, found, strict=True) if None in ids
-                    for word, i in zip(words, ids, strict=True) if i is None})
-        known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(known.__getitem__, words) if None in ids else ids)
-                for words, ids in zip(split, found, strict=True)]
+        new = {word for words, ids in zip(split, found, strict=True) if None in ids
+               for word, i in zip(words, ids, strict=True) if i is None}
+        fresh = self._encode(list(new))
+        known.update(fresh)
+        return [b"".join([fresh[word] if i is None else i for word, i in zip(words, ids, strict=True)] if None in ids
+                         else ids) for words, ids in zip(split, found, strict=True)]
 
 
 @lru_cache(maxsize=2)
