@@ -54,6 +54,11 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
+def content_of(words: np.ndarray) -> int | None:
+    """A hash that texts with the same words share; None without words."""
+    return int(np.uint64(xxh3_64_intdigest(words.tobytes())).view(np.int64)) if len(words) else None
+
+
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hashes of all runs of n words, repeats included; a shorter text is one run."""
     n = min(n, len(words))
@@ -144,13 +149,16 @@ def ngram_join(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: flo
     def sign(batches):
         signer = Signer(bands, rows)
         for batch in batches:
+            if batch.empty:
+                continue
             out = []
             for k, content in zip(batch["key"], batch["text"], strict=True):
                 words = word_hashes(content)
                 runs = ngram_hashes(words, n)
-                digest = np.uint64(xxh3_64_intdigest(words.tobytes())).view(np.int64) if len(words) else None
-                out.append((k, digest, len(runs), signer.bands(runs) if len(words) else []))
-            yield pd.DataFrame(out, columns=["key", "content", "grams", "bands"])
+                out.append((k, content_of(words), len(runs), signer.bands(runs) if len(words) else []))
+            columns = dict(zip(["key", "content", "grams", "bands"], zip(*out, strict=True), strict=True))
+            # Nullable integers: beside a missing value, plain pandas would round hashes to doubles.
+            yield pd.DataFrame(columns | {"content": pd.array(columns["content"], dtype="Int64")})
 
     # Signatures are read several times and cost a pass over all texts.
     signed = source.mapInPandas(sign, "key long, content long, grams long, bands array<long>").checkpoint()
@@ -186,8 +194,7 @@ def ngram_join(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: flo
             for row, content in enumerate(part["text"]):
                 words = word_hashes(content)
                 # Rows that share a key but not the text come along; each class takes its own text once.
-                if np.uint64(xxh3_64_intdigest(words.tobytes())).view(np.int64) == contents[row] and \
-                        not (held and contents[held[-1]] == contents[row]):
+                if content_of(words) == contents[row] and not (held and contents[held[-1]] == contents[row]):
                     sets.append(np.unique(ngram_hashes(words, n)))
                     held.append(row)
             if len(held) < 2:
