@@ -67,7 +67,9 @@ class Machine(NamedTuple):
 
 def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: int = 6, epochs: int = 8,
           rate: float = 0.05, shrink: float = 1e-5, batch: int = 128, seed: int = 7) -> Machine:
-    """Fit a machine by adaptive gradient steps on the log loss."""
+    """Fit a machine by adaptive gradient steps on the log loss; without rows it gives one half."""
+    if not rows:
+        return Machine(0.0, np.zeros(FEATURES, np.float32), np.zeros((FEATURES, rank), np.float32))
     random = np.random.default_rng(seed)
     weights, factors = np.zeros(FEATURES), random.normal(0, 0.01, (FEATURES, rank))
     share = (labels.sum() + 1) / (len(labels) + 2)
