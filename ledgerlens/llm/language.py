@@ -39,7 +39,9 @@ def ngram_counts(text: str) -> np.ndarray:
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
+    """The rows, scaled in place to length one."""
+    rows /= np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
+    return rows
 
 
 class Centroids(NamedTuple):
@@ -75,9 +77,12 @@ def fit_centroids(texts: list[str], languages: np.ndarray, clusters: int = 4, to
     """Fit centroids. A text is accepted from ``tolerance`` times the cosine that 99 % of the texts reach."""
     if not len(texts):
         return Centroids([], np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), 1.0)
-    counts = np.stack([ngram_counts(t) for t in texts])
-    weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    rows = _normalised(counts * weights)
+    rows = np.empty((len(texts), BUCKETS), dtype=np.float32)  # the one large array, changed in place
+    for row, text in zip(rows, texts, strict=True):
+        row[:] = ngram_counts(text)
+    weights = np.log((1 + len(texts)) / (1 + np.count_nonzero(rows, axis=0))).astype(np.float32) + np.float32(0.1)
+    rows *= weights
+    _normalised(rows)
     names, vectors = [], []
     for language in np.unique(languages):
         centres = _cluster(rows[languages == language], clusters)
@@ -87,7 +92,7 @@ def fit_centroids(texts: list[str], languages: np.ndarray, clusters: int = 4, to
     return Centroids(names, weights, found, tolerance * float(np.quantile((rows @ found.T).max(axis=1), 0.01)))
 
 
-def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int = 1_000, key: str = "doc_id",
+def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int = 600, key: str = "doc_id",
                     text: str = "text", language: str = "lang", seed: int = 11) -> Callable[[Column], Column]:
     """A function of a text column that gives ``lang_pred``, ``score`` and ``rejected``.
 

@@ -102,7 +102,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: i
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, label: str = "quality",
-                  sample: int = 8_000, key: str = "doc_id", text: str = "text",
+                  sample: int = 5_000, key: str = "doc_id", text: str = "text",
                   length: str = "n_chars") -> Callable[[Column, Column], Column]:
     """A function of text and recorded length that gives the probability of label 1.
 
@@ -125,6 +125,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = Non
     fitted = (taught.mapInPandas(extract, "key string, label int, numbers array<int>, values array<float>")
               .toPandas().sort_values("key"))
     machine = train(list(zip(fitted["numbers"], fitted["values"], strict=True)), fitted["label"].to_numpy(dtype=float))
+    del fitted
     shared = spark.sparkContext.broadcast(machine)
 
     @F.pandas_udf("double")
