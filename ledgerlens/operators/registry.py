@@ -53,6 +53,12 @@ def _order_key(date_col: Column, tie_cols: list[Column], undated_wins: bool) ->
     return _undated_first_key(date_col, tie_cols) if undated_wins else _dated_first_key(date_col, tie_cols)
 
 
+def latest_order(undated_wins: bool = True) -> Column:
+    """Ordering of registry rows by date as written, then registration, then the remaining columns."""
+    ties = [F.col("registro_operadora")] + [F.col(c) for c in REGISTRY_COLUMNS if c != "registro_operadora"]
+    return _order_key(registry_date("data_registro_ans"), ties, undated_wins)
+
+
 def registry_latest(registry: DataFrame, undated_wins: bool = True) -> DataFrame:
     """One row per digits-only CNPJ; the latest registration date wins.
 
@@ -63,8 +69,7 @@ def registry_latest(registry: DataFrame, undated_wins: bool = True) -> DataFrame
     """
     digits = digits_only("cnpj")
     rows = registry.withColumn("_cnpj", digits).where(F.col("_cnpj") != "")
-    ties = [F.col("registro_operadora")] + [F.col(c) for c in REGISTRY_COLUMNS if c != "registro_operadora"]
-    key = _order_key(registry_date("data_registro_ans"), ties, undated_wins)
+    key = latest_order(undated_wins)
     payload = F.struct(*[F.col(c) for c in ("registro_operadora", "razao_social", "modalidade", "uf",
                                             "data_registro_ans")])
     best = rows.groupBy("_cnpj").agg(F.max_by(payload, key).alias("r"))

@@ -7,16 +7,19 @@ once and read back, which both cuts lineage and gives the run its stage files.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ledger, validation, warehouse
+from ..functions import csv_record, five_decimals, strip_spaces
+from ..operators import history, ledger, ledger_audit, validation, warehouse
 from ..operators.ranking import newest_periods
 from ..schemas import EXPENSE_COLUMNS, EXPENSE_SCHEMA, OPERATOR_SCHEMA, SUMMARY_SCHEMA
 from ..sources import ingest
-from ..sources.stage_files import CONSOLIDATED_HEADER, SUMMARY_HEADER, write_delimited
-from ..sources.table_store import SnapshotTable
+from ..sources.registry_files import read_registry_files, registry_report, registry_rows
+from ..sources.stage_files import CONSOLIDATED_HEADER, SUMMARY_HEADER, publish_records, write_delimited
+from ..sources.table_store import SnapshotTable, store_partitioned
 
 STAGE_OUTPUTS = ("consolidated", "valid", "rejects", "enriched", "unmatched", "summary")
 
@@ -92,8 +95,6 @@ def etl_run(spark: SparkSession, files: DataFrame, registry: DataFrame, out_dir:
 
 def export_summary_rows(summary: DataFrame, path: str, compressed: bool = True) -> None:
     """Publish a summary as one CSV sorted by total, measures with exactly five decimals."""
-    from ..functions import five_decimals
-
     ordered = (summary.orderBy(F.desc("total_despesas"), F.asc("razao_social"), F.asc("uf"))
                .select("razao_social", "uf", *[five_decimals(F.col(c).cast("decimal(38,10)")).alias(c)
                                                for c in ("total_despesas", "media_despesas",
@@ -103,6 +104,83 @@ def export_summary_rows(summary: DataFrame, path: str, compressed: bool = True)
         write_delimited(ordered, f"{path}_gz", header=SUMMARY_HEADER, single_file=True, compression="gzip")
 
 
+def publish_consolidated(consolidated: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the consolidated table as one comma-separated file, plain and compressed; its records as written."""
+    path = f"{out_dir}/records"
+    columns = [F.col(c).cast("string") for c in EXPENSE_COLUMNS[:-1]]
+    consolidated.select(csv_record(*columns, five_decimals("valor_despesas")).alias("line")).write.parquet(path)
+    records = consolidated.sparkSession.read.parquet(path)
+    publish_records(records, f"{out_dir}/consolidado_despesas", CONSOLIDATED_HEADER)
+    publish_records(records, f"{out_dir}/consolidado_despesas_gz", CONSOLIDATED_HEADER, "gzip")
+    return records
+
+
+def _write_parts(rows: DataFrame, out_dir: str, parts: dict[str, DataFrame]) -> DataFrame:
+    """Write each part of ``rows`` and a report with its number of rows; the rows read back."""
+    for name, part in parts.items():
+        part.write.parquet(f"{out_dir}/{name}")
+    spark = rows.sparkSession
+    counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count("*").alias("rows"))
+              .select(F.lit(name).alias("output"), "rows") for name in parts]
+    reduce(DataFrame.unionByName, counts).coalesce(1).write.parquet(f"{out_dir}/report")
+    return rows
+
+
+def validate_job(batches: DataFrame, out_dir: str) -> DataFrame:
+    """Validate stage rows and write ``valid``, ``rejects`` and a ``report`` of their counts."""
+    path = f"{out_dir}/validated"
+    validation.validate_consolidated(batches).write.parquet(path)
+    rows = batches.sparkSession.read.parquet(path)
+    return _write_parts(rows, out_dir, {"valid": validation.valid_rows(rows), "rejects": validation.rejected_rows(rows)})
+
+
+def enrich_job(batches: DataFrame, registry: DataFrame, out_dir: str) -> DataFrame:
+    """Enrich valid stage rows and write ``enriched``, ``unmatched`` and a ``report`` of their counts."""
+    path = f"{out_dir}/enriched"
+    validation.enrich_validated(batches, registry).write.parquet(path)
+    rows = batches.sparkSession.read.parquet(path)
+    return _write_parts(rows, out_dir, {"unmatched": validation.unmatched_rows(rows)})
+
+
+def registry_history_job(files: DataFrame, out_dir: str) -> DataFrame:
+    """Read every registry download once, report refused files and store the history of all operators."""
+    spark = files.sparkSession
+    read_registry_files(files).write.parquet(f"{out_dir}/raw")
+    raw = spark.read.parquet(f"{out_dir}/raw")
+    registry_report(raw).coalesce(1).write.parquet(f"{out_dir}/report")
+    history.registry_history(registry_rows(raw)).write.parquet(f"{out_dir}/history")
+    return spark.read.parquet(f"{out_dir}/history")
+
+
+def backfill_history(files: DataFrame, operators: DataFrame, stored: DataFrame, out_dir: str) -> DataFrame:
+    """Load every landed statement file into the expense facts: the merged table, one row per key.
+
+    Totals that can't be facts are quarantined with a reason. A rerun reads the same files
+    into the same totals, so it changes nothing.
+    """
+    spark = files.sparkSession
+    landed = ingest.ingest_to(files, f"{out_dir}/landed")
+    landed.report.coalesce(1).write.parquet(f"{out_dir}/report")
+    totals = (ledger.claims_filter(landed.statements)
+              .groupBy(ledger.registration_key().alias("reg_ans"), "ano", "trimestre")
+              .agg(F.sum("vl_saldo_final").alias("total")))
+    named = (totals.join(ledger_audit.operators_by_registration(operators), "reg_ans", "left")
+             .withColumn("razao_social", strip_spaces("razao_social"))
+             .withColumn("valor_despesas", F.col("total").try_cast(EXPENSE_SCHEMA["valor_despesas"].dataType)))
+    reason = (F.when(F.col("reg_ans").isNull(), "blank_registration").when(F.col("operators").isNull(), "unknown_registration")
+              .when(F.col("operators") > 1, "ambiguous_registration").when(F.coalesce("razao_social", F.lit("")) == "", "blank_name")
+              .when(F.col("total") <= 0, "not_positive").when(F.col("valor_despesas").isNull(), "too_large")
+              .when(~F.col("ano").between(2000, 2100), "ano_range"))
+    named.withColumn("reason", reason).write.parquet(f"{out_dir}/totals")
+    judged = spark.read.parquet(f"{out_dir}/totals")
+    judged.where("reason is not null").write.parquet(f"{out_dir}/quarantine")
+    # An operator has one registration, so each key occurs once.
+    fresh = judged.where("reason is null").withColumn("batch_id", F.lit(0))
+    merged = warehouse.apply_batches(stored, fresh, warehouse.EXPENSE_KEY, ["razao_social", "valor_despesas"])
+    store_partitioned(merged, f"{out_dir}/facts", ["ano", "trimestre"], ["cnpj"])
+    return spark.read.schema(EXPENSE_SCHEMA).parquet(f"{out_dir}/facts").select(*EXPENSE_COLUMNS)
+
+
 def etl_outputs_report(run: EtlRun) -> DataFrame:
     """One row per stage output with its row count."""
     frames = [run.consolidated, run.valid, run.rejects, run.enriched, run.unmatched, run.summary]

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, catalog, ledger, registry, validation, warehouse
+from ..operators import analytics, catalog, history, ledger, ledger_audit, registry, validation, warehouse
 from ..operators.ranking import latest_periods as _latest_periods
 from ..schemas import EXPENSE_COLUMNS, EXPENSE_SCHEMA, OPERATOR_COLUMNS
 from ..session import new_run_dir
 from ..sources import archives, delimited, ingest, workbooks
 from ..sources.html_links import listing_links as _listing_links
+from ..sources.registry_files import read_registry_files, registry_report, registry_rows
 from ..sources.stage_files import numbered_lines, single_part_file
 from ..sources.table_store import store_partitioned
 from ..sources.tables import Tables, table_path
@@ -214,7 +215,7 @@ def unmatched_registrations(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- stage rows
 
 def validate_consolidated(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.validate_consolidated(_t(spark, folder).expense_batches)
+    return jobs.validate_job(_t(spark, folder).expense_batches, new_run_dir(spark, "validation"))
 
 
 def validation_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +224,7 @@ def validation_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_validated(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return validation.enrich_validated(t.expense_batches, t.operator_registry)
+    return jobs.enrich_job(t.expense_batches, t.operator_registry, new_run_dir(spark, "enrichment"))
 
 
 def aggregate_operator_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,3 +408,56 @@ def stream_expense_loads(spark: SparkSession, folder: str) -> DataFrame:
     return run_expense_loads(spark, table_path(folder, "expense_batches"), t.stored_expenses, t.stored_operators,
                              f"{run}/out", f"{run}/checkpoint").select(*EXPENSE_COLUMNS)
 
+
+
+# ---------------------------------------------------------------- history and audits
+
+def rolling_year_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Expenses over rolling years per operator, with growth on the year before."""
+    return history.rolling_year_expenses(_t(spark, folder).stored_expenses)
+
+
+def registry_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every usable registry download; a report beside them names what refused files lack."""
+    out = new_run_dir(spark, "registry")
+    read_registry_files(_t(spark, folder).registry_files).write.parquet(f"{out}/raw")
+    raw = spark.read.parquet(f"{out}/raw")
+    registry_report(raw).coalesce(1).write.parquet(f"{out}/report")
+    return registry_rows(raw)
+
+
+def registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past registration, name, category and state of each operator."""
+    return jobs.registry_history_job(_t(spark, folder).registry_files, new_run_dir(spark, "registry"))
+
+
+def expenses_as_registered(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored expenses with the category and state that held at each quarter's end."""
+    return history.expenses_as_registered(_t(spark, folder).stored_expenses, registry_history(spark, folder))
+
+
+def statement_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, claims lines, unreadable amounts and blank registrations of each statement file."""
+    return ledger_audit.statement_line_audit(_t(spark, folder).ledger_lines)
+
+
+def claims_expense_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims expense as the movement of top-level accounts, which nested accounts don't distort."""
+    return ledger_audit.claims_expense_restated(_t(spark, folder).ledger_lines)
+
+
+def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts that differ from what the statement lines add up to, so they get reloaded."""
+    t = _t(spark, folder)
+    return ledger_audit.reconcile_facts(t.ledger_lines, t.stored_operators, t.stored_expenses)
+
+
+def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The expense facts after loading the whole backlog of statement files."""
+    t = _t(spark, folder)
+    return jobs.backfill_history(t.landed_files, t.stored_operators, t.stored_expenses, new_run_dir(spark, "backfill"))
+
+
+def publish_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the published file of claims totals for the latest quarters."""
+    return jobs.publish_consolidated(consolidate_quarters(spark, folder), new_run_dir(spark, "publish"))

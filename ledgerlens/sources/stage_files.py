@@ -44,6 +44,15 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: list[str]
     writer.csv(path)
 
 
+def publish_records(records: DataFrame, path: str, header: list[str], compression: str | None = None) -> None:
+    """Write finished records (``line``) as one text file: BOM, header, then the records in any order."""
+    first = records.sparkSession.createDataFrame([(BOM + ",".join(header), 0)], "line string, place int")
+    whole = first.unionByName(records.select("line", F.lit(1).alias("place")))
+    # Sorted in the one task that writes: the header has to come first.
+    writer = whole.repartition(1).sortWithinPartitions("place").select("line").write.mode("errorifexists")
+    (writer.option("compression", compression) if compression else writer).text(path)
+
+
 def _is_utf8(spark: SparkSession, path: str) -> bool:
     """True when every line of the files under ``path`` is valid UTF-8 (checked on the executors)."""
     ok = spark.read.text(path).agg(F.coalesce(F.bool_and(F.is_valid_utf8("value")), F.lit(True))).first()[0]
