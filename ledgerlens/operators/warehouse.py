@@ -14,11 +14,14 @@ key in a run comes from a registry fan-out, and summing it would double count.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import digits_only, loader_amount, loader_charset_ok, strip_spaces
 from ..schemas import EXPENSE_COLUMNS, OPERATOR_COLUMNS, SUMMARY_COLUMNS, SUMMARY_MEASURES
+from .ranking import period_filter
 from .registry import best_dated_per_cnpj, registry_clean
 
 EXPENSE_KEY = ["cnpj", "ano", "trimestre"]
@@ -183,16 +186,34 @@ def apply_batches(stored: DataFrame, incoming: DataFrame, key: list[str], values
     return merged.select(*key, *[F.col(f"p.{c}").alias(c) for c in values])
 
 
-def load_expenses(batches: DataFrame, stored: DataFrame, operators: DataFrame,
-                  strict: bool = False, checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(merged fact table, quarantined rows with ``reason``); ``strict`` raises instead of quarantining."""
+class ExpenseLoad(NamedTuple):
+    """What a load changes: the periods it touches, their new rows, and the rows it refuses."""
+
+    periods: list[tuple[int, int]]
+    changed: DataFrame
+    quarantined: DataFrame
+
+
+def expense_changes(batches: DataFrame, stored: DataFrame, operators: DataFrame,
+                    strict: bool = False, checkpoint: bool = False) -> ExpenseLoad:
+    """Merge runs into the periods that they hold. Other periods are neither read nor shuffled."""
     candidates = _materialize(expense_candidates(batches, operators), checkpoint)
     accepted = candidates.where(F.col("reason").isNull())
     quarantined = candidates.where(F.col("reason").isNotNull())
     _check_strict(quarantined, strict, "expenses")
-    merged = apply_batches(stored.select(*EXPENSE_COLUMNS), accepted, EXPENSE_KEY,
-                           ["razao_social", "valor_despesas"])
-    return merged.select(*EXPENSE_COLUMNS), quarantined
+    # One row per quarter reaches the driver.
+    periods = [(r.ano, r.trimestre) for r in accepted.select("ano", "trimestre").distinct().collect()]
+    touched = stored.select(*EXPENSE_COLUMNS).where(period_filter(periods))
+    merged = apply_batches(touched, accepted, EXPENSE_KEY, ["razao_social", "valor_despesas"])
+    return ExpenseLoad(periods, merged.select(*EXPENSE_COLUMNS), quarantined)
+
+
+def load_expenses(batches: DataFrame, stored: DataFrame, operators: DataFrame,
+                  strict: bool = False, checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(merged fact table, quarantined rows with ``reason``); ``strict`` raises instead of quarantining."""
+    load = expense_changes(batches, stored, operators, strict, checkpoint)
+    untouched = stored.select(*EXPENSE_COLUMNS).where(~period_filter(load.periods))
+    return load.changed.unionByName(untouched), load.quarantined
 
 
 # ---------------------------------------------------------------- summaries

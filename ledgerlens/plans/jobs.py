@@ -19,7 +19,7 @@ from ..schemas import EXPENSE_COLUMNS, EXPENSE_SCHEMA, OPERATOR_SCHEMA, SUMMARY_
 from ..sources import ingest
 from ..sources.registry_files import read_registry_files, registry_report, registry_rows
 from ..sources.stage_files import CONSOLIDATED_HEADER, SUMMARY_HEADER, publish_records, write_delimited
-from ..sources.table_store import SnapshotTable, store_partitioned
+from ..sources.table_store import PeriodTable, SnapshotTable
 
 STAGE_OUTPUTS = ("consolidated", "valid", "rejects", "enriched", "unmatched", "summary")
 
@@ -177,8 +177,9 @@ def backfill_history(files: DataFrame, operators: DataFrame, stored: DataFrame,
     # An operator has one registration, so each key occurs once.
     fresh = judged.where("reason is null").withColumn("batch_id", F.lit(0))
     merged = warehouse.apply_batches(stored, fresh, warehouse.EXPENSE_KEY, ["razao_social", "valor_despesas"])
-    store_partitioned(merged, f"{out_dir}/facts", ["ano", "trimestre"], ["cnpj"])
-    return spark.read.schema(EXPENSE_SCHEMA).parquet(f"{out_dir}/facts").select(*EXPENSE_COLUMNS)
+    table = PeriodTable(spark, f"{out_dir}/facts", EXPENSE_SCHEMA, sort_within=["cnpj"])
+    table.replace(merged)
+    return table.read().select(*EXPENSE_COLUMNS)
 
 
 def etl_outputs_report(run: EtlRun) -> DataFrame:
@@ -195,7 +196,7 @@ def etl_outputs_report(run: EtlRun) -> DataFrame:
 @dataclass
 class WarehouseTables:
     operators: SnapshotTable
-    expenses: SnapshotTable
+    expenses: PeriodTable
     summaries: SnapshotTable
     quarantine: SnapshotTable
 
@@ -203,12 +204,27 @@ class WarehouseTables:
 def warehouse_tables(spark: SparkSession, root: str) -> WarehouseTables:
     return WarehouseTables(
         SnapshotTable(spark, f"{root}/operadoras_cadop", OPERATOR_SCHEMA),
-        SnapshotTable(spark, f"{root}/despesas_consolidadas", EXPENSE_SCHEMA),
+        PeriodTable(spark, f"{root}/despesas_consolidadas", EXPENSE_SCHEMA, sort_within=["cnpj"]),
         SnapshotTable(spark, f"{root}/despesas_agregadas", SUMMARY_SCHEMA),
         SnapshotTable(spark, f"{root}/quarantine"),
     )
 
 
+def load_facts(table: PeriodTable, batches: DataFrame, operators: DataFrame, seed: DataFrame | None = None,
+               version: int | None = None) -> DataFrame:
+    """Merge runs into the fact table, rewriting only the periods that they hold; the quarantined rows.
+
+    ``seed`` is the stored table to start from while ``table`` has no version.
+    """
+    if seed is not None and not [v for v in table.versions() if version is None or v < version]:
+        merged, quarantined = warehouse.load_expenses(batches, seed, operators, checkpoint=True)
+        table.replace(merged, version=version)
+        return quarantined
+    load = warehouse.expense_changes(batches, table.read(before=version), operators, checkpoint=True)
+    table.replace(load.changed, load.periods, version)
+    return load.quarantined
+
+
 def _quarantine_rows(rows: DataFrame, table: str) -> DataFrame:
     payload = F.to_json(F.struct(*[F.col(c) for c in rows.columns if c != "reason"]))
     return rows.select(F.lit(table).alias("table_name"), F.col("reason"), payload.alias("row"))
@@ -234,9 +250,7 @@ def warehouse_load(spark: SparkSession, root: str, registry: DataFrame, expense_
     tables.operators.write(dim, sort_within=["cnpj"])
     operators = tables.operators.read()
 
-    facts, fact_q = warehouse.load_expenses(expense_batches, current(tables.expenses, seed_facts), operators,
-                                            checkpoint=True)
-    tables.expenses.write(facts, partition_by=["ano", "trimestre"], sort_within=["cnpj"])
+    fact_q = load_facts(tables.expenses, expense_batches, operators, seed_facts)
 
     sums, sum_q = warehouse.load_aggregates(summary_batches, current(tables.summaries, seed_sums), checkpoint=True)
     tables.summaries.write(sums, sort_within=["razao_social", "uf"])

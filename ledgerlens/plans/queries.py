@@ -276,9 +276,7 @@ def load_registry(spark: SparkSession, folder: str) -> DataFrame:
 def load_expenses(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     tables = jobs.warehouse_tables(spark, new_run_dir(spark, "warehouse"))
-    merged, quarantined = warehouse.load_expenses(t.expense_batches, t.stored_expenses, t.stored_operators,
-                                                  checkpoint=True)
-    tables.expenses.write(merged, partition_by=["ano", "trimestre"], sort_within=["cnpj"])
+    quarantined = jobs.load_facts(tables.expenses, t.expense_batches, t.stored_operators, seed=t.stored_expenses)
     tables.quarantine.write(jobs._quarantine_rows(quarantined, "expenses"))
     return tables.expenses.read().select(*EXPENSE_COLUMNS)
 

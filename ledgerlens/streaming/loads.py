@@ -1,39 +1,34 @@
 """Applying each arriving run of consolidated stage rows to the fact table.
 
 Each epoch merges its rows (possibly several runs, applied in ascending ``batch_id``)
-into the fact snapshot left by the previous epoch and writes the result as the epoch's
-own snapshot; quarantined rows go to a per-epoch folder. A restart replays an
-unfinished epoch from the same previous snapshot into the same folder, so every run
-is applied exactly once.
+into the fact table version left by the previous epoch and writes its own version, which
+rewrites only the periods that arrived; quarantined rows go to a per-epoch folder. A restart
+replays an unfinished epoch from the same previous version into the same folder, so every
+run is applied exactly once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.warehouse import load_expenses
+from ..plans.jobs import load_facts
 from ..schemas import EXPENSE_SCHEMA
-from .common import committed_epochs, epoch_path, read_latest_epoch, read_stream
+from ..sources.table_store import PeriodTable
+from .common import epoch_path, read_stream
 from .validation import BATCH_SCHEMA
 
 
 def run_expense_loads(spark: SparkSession, batches_path: str, stored: DataFrame, operators: DataFrame,
                       out_root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the stage stream into fact snapshots; return the newest snapshot."""
+    """Drain the stage stream into fact table versions; return the newest one."""
     stream = read_stream(spark, batches_path, BATCH_SCHEMA, max_files_per_trigger)
-    facts_root, quarantine_root = f"{out_root}/facts", f"{out_root}/quarantine"
+    facts = PeriodTable(spark, f"{out_root}/facts", EXPENSE_SCHEMA, sort_within=["cnpj"])
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        earlier = [e for e in committed_epochs(spark, facts_root) if e < epoch]
-        previous = (spark.read.schema(EXPENSE_SCHEMA).parquet(epoch_path(facts_root, earlier[-1]))
-                    if earlier else stored)
-        merged, quarantined = load_expenses(batch, previous, operators)
-        quarantined.write.mode("overwrite").parquet(epoch_path(quarantine_root, epoch))
-        merged.write.mode("overwrite").parquet(epoch_path(facts_root, epoch))
+        quarantined = load_facts(facts, batch, operators, seed=stored, version=epoch + 1)
+        quarantined.write.mode("overwrite").parquet(epoch_path(f"{out_root}/quarantine", epoch))
 
     query = (stream.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not committed_epochs(spark, facts_root):
-        return stored
-    return read_latest_epoch(spark, facts_root, EXPENSE_SCHEMA)
+    return facts.read() if facts.versions() else stored

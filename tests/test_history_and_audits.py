@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import io
+import os
 import zipfile
 from decimal import Decimal
 
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import analytics, history, ledger, ledger_audit, warehouse
 from ledgerlens.plans import jobs
 from ledgerlens.sources import archives, delimited, ingest
+from ledgerlens.schemas import EXPENSE_SCHEMA
 from ledgerlens.sources.registry_files import read_registry_files, registry_report, registry_rows
+from ledgerlens.sources.table_store import PeriodTable
 
 FACTS = "cnpj string, razao_social string, trimestre int, ano int, valor_despesas decimal(18,5)"
 LINES = ("source_path string, line_no long, file_modified_at timestamp, data string, reg_ans string, "
@@ -169,6 +173,24 @@ def test_backlog_loads_into_the_facts_and_again_changes_nothing(spark, scratch):
     assert [r.reason for r in spark.read.parquet(f"{scratch}/1/quarantine").collect()] == ["unknown_registration"]
 
 
+def test_a_load_rewrites_only_the_periods_that_it_holds(spark, scratch):
+    table = PeriodTable(spark, f"{scratch}/facts", EXPENSE_SCHEMA, sort_within=["cnpj"])
+    operators = spark.createDataFrame([("1" * 14,)], "cnpj string")
+    stored = _facts(spark, [("1" * 14, 2023, q, "5") for q in (1, 2, 3, 4)])
+    batches = spark.createDataFrame([(1, "1" * 14, "N", "4", "2023", "9"), (1, "1" * 14, "N", "1", "2024", "7")],
+                                    "batch_id long, cnpj string, razao_social string, trimestre string, ano string, valor_despesas string")
+    table.replace(stored)
+    before = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{scratch}/facts/data/load=1/**/*.parquet", recursive=True)}
+    for version in (2, 3):
+        jobs.load_facts(table, batches, operators)
+        got = {(r.ano, r.trimestre): int(r.valor_despesas) for r in table.read().collect()}
+        assert got == {(2023, 1): 5, (2023, 2): 5, (2023, 3): 5, (2023, 4): 9, (2024, 1): 7}
+        folders = glob.glob(f"{scratch}/facts/data/load={version}/ano=*/trimestre=*")
+        assert sorted(f.split(f"load={version}/")[1] for f in folders) == ["ano=2023/trimestre=4", "ano=2024/trimestre=1"]
+    assert before == {p: os.stat(p).st_mtime_ns for p in before}
+    assert table.versions() == [1, 2, 3] and table.read(before=2).count() == 4
+
+
 def test_published_file_is_read_back_alike(spark, scratch):
     rows = [("1", 'A "B", C', 1, 2024, Decimal("1.5")), (None, " D ", 2, 2024, Decimal("2"))]
     jobs.publish_consolidated(spark.createDataFrame(rows, FACTS), scratch)
