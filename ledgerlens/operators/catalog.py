@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from ..sources.html_links import listing_links
 from .ranking import latest_periods
 
@@ -26,12 +27,18 @@ def _child_links(links: DataFrame) -> DataFrame:
     return links.where(~F.col("href").isin(*PARENT_LINKS))
 
 
+def _parsed_links(pages: DataFrame) -> DataFrame:
+    """The pages' links, kept in the shared work folder: several joins read them, and parsing is the costly part."""
+    work_dir(pages.sparkSession)
+    return listing_links(pages).checkpoint()
+
+
 def release_catalog(pages: DataFrame, root_url: str) -> DataFrame:
     """Every ZIP release ``(ano, trimestre, filename, url)`` reachable from the root page.
 
     A period published under several year folders keeps only its latest year's entries.
     """
-    links = _child_links(listing_links(pages))
+    links = _child_links(_parsed_links(pages))
     name = F.regexp_replace("href", "/", "")
     years = (links.where((F.col("url") == root_url) & F.col("href").endswith("/") & name.rlike(r"^[0-9]+\z"))
              .select(F.concat(F.col("url"), F.col("href")).alias("year_url"),
@@ -92,32 +99,26 @@ def registry_link(pages: DataFrame, file_name: str = REGISTRY_FILE_NAME) -> Data
     return best.select("url", "href", F.concat(F.col("url"), F.col("href")).alias("link_url"))
 
 
-def listing_crawl_depth(pages: DataFrame, root_url: str, checkpoint_every: int = 4) -> DataFrame:
+def listing_crawl_depth(pages: DataFrame, root_url: str) -> DataFrame:
     """Pages reachable from the root by folder links, with their fewest-links depth.
 
-    Breadth-first: each level is one join of the frontier's folder links with the page
-    table, minus pages already reached. The loop runs once per level of the folder
-    tree, and lineage is cut with ``checkpoint()`` every few levels.
+    Breadth-first: each level joins the last level's pages with the folder links, minus pages
+    already reached. Both are cut from their lineage at every level, so a level costs the same
+    however deep the tree is.
     """
-    links = listing_links(pages)
+    links = _parsed_links(pages)
     folder_links = (links.where(F.col("href").endswith("/") & ~F.col("href").isin("../", "..")
                                 & ~F.col("href").contains("?") & ~F.col("href").contains(":"))
                     .select("url", F.concat(F.col("url"), F.col("href")).alias("target"))
                     .join(pages.select(F.col("url").alias("target")), "target", "left_semi")
-                    .distinct())
-    reached = pages.where(F.col("url") == root_url).select("url", F.lit(0).alias("depth"))
-    frontier = reached
+                    .distinct().checkpoint())
+    reached = pages.where(F.col("url") == root_url).select("url", F.lit(0).alias("depth")).checkpoint()
     depth = 0
     while True:
         depth += 1
-        step = (frontier.join(folder_links, "url").select(F.col("target").alias("url")).distinct()
-                .join(reached.select("url"), "url", "left_anti"))
-        if depth % checkpoint_every == 0:
-            from ..session import work_dir
-            work_dir(pages.sparkSession)
-            step = step.checkpoint(eager=True)
-        if step.isEmpty():
-            break
-        frontier = step.select("url", F.lit(depth).alias("depth"))
-        reached = reached.unionByName(frontier)
-    return reached.select("url", F.col("depth").cast("int").alias("depth"))
+        last = reached.where(F.col("depth") == depth - 1)
+        found = (last.join(folder_links, "url").select(F.col("target").alias("url")).distinct()
+                 .join(reached.select("url"), "url", "left_anti").select("url", F.lit(depth).alias("depth")).checkpoint())
+        if found.isEmpty():
+            return reached
+        reached = reached.unionByName(found).checkpoint()

@@ -87,3 +87,11 @@ def test_registry_link_and_depth_match_loops(spark, data_root, folder):
                 queue.append(target)
     got_depth = {r.url: r.depth for r in catalog.listing_crawl_depth(pages, ROOT).collect()}
     assert got_depth == depth
+
+
+def test_a_deep_chain_of_folders_is_crawled_to_its_end(spark):
+    root = "https://x.example/"
+    rows = [(root + "".join(f"d{i}/" for i in range(k)), f'<a href="d{k}/">next</a><a href="../">up</a>') for k in range(21)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    found = {r.url: r.depth for r in catalog.listing_crawl_depth(pages, root).collect()}
+    assert found == {url: k for k, (url, _) in enumerate(rows)}
