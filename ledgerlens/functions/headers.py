@@ -11,6 +11,8 @@ from __future__ import annotations
 import csv
 import unicodedata
 
+from ..schemas import REGISTRY_COLUMNS
+
 # Role keys: the registration column is titled one of the first two keys, the
 # description column the third, and the closing balance contains the fourth.
 REGISTRATION_KEYS = ("regans", "registroans")
@@ -58,6 +60,16 @@ def role_positions(names: list[str]) -> dict[str, int]:
     return {role: i for i, role in enumerate(assign_roles(names)) if role is not None}
 
 
+def column_places(header: list[str]) -> dict[str, int]:
+    """Position of each registry column in a header; of several fields with its name the first counts."""
+    known = {norm_key(name): name for name in REGISTRY_COLUMNS}
+    places: dict[str, int] = {}
+    for i, field in enumerate(header):
+        if name := known.get(norm_key(field)):
+            places.setdefault(name, i)
+    return places
+
+
 def split_header(line: str, sep: str) -> list[str]:
     """Fields of one header line under standard quoting (doubled quotes)."""
     rows = list(csv.reader([line], delimiter=sep, quotechar='"', doublequote=True))

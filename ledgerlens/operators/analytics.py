@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import five_decimals, strip_ws
 from ..schemas import OPERATOR_COLUMNS
-from .ranking import global_rank, latest_periods, top_k
+from .ranking import global_rank, latest_periods, period_filter, top_k
 
 
 def _period(ano: str = "ano", tri: str = "trimestre") -> Column:
@@ -30,15 +30,15 @@ def _pct_change(new: Column, old: Column) -> Column:
 def growth_top5(facts: DataFrame, k: int = 5) -> DataFrame:
     """Operators growing most between the table's first and last period.
 
-    First and last are the smallest and greatest periods of the whole table, found by
-    scalar subqueries (one global aggregate each). An operator needs a row in both
-    with a first value above 0; the name comes from the last period.
+    First and last are the smallest and greatest periods of the whole table. They are found
+    first and filter as literals, so a table stored by period reads only those two. An
+    operator needs a row in both with a first value above 0; the name comes from the last period.
     """
-    first_period = facts.agg(F.min(_period())).scalar()
-    last_period = facts.agg(F.max(_period())).scalar()
-    first = (facts.where((_period() == first_period) & (F.col("valor_despesas") > 0))
+    ends = facts.agg(F.min(_period()), F.max(_period())).first()
+    first_period, last_period = (period_filter([tuple(end)] if end else []) for end in ends)
+    first = (facts.where(first_period & (F.col("valor_despesas") > 0))
              .select("cnpj", F.col("valor_despesas").alias("valor_inicial")))
-    last = (facts.where(_period() == last_period)
+    last = (facts.where(last_period)
             .select("cnpj", "razao_social", F.col("valor_despesas").alias("valor_final")))
     growth = (first.join(last, "cnpj")
               .withColumn("crescimento_percentual", _pct_change(F.col("valor_final"), F.col("valor_inicial"))))
@@ -200,7 +200,7 @@ def state_period_totals(facts: DataFrame, operators: DataFrame) -> DataFrame:
     rows = with_state(facts, operators, "left")
     return rows.groupBy("uf", "ano", "trimestre").agg(
         F.sum("valor_despesas").cast("double").alias("total_despesas"),
-        F.countDistinct("cnpj").cast("long").alias("operators"),
+        F.count("*").alias("operators"),  # an operator has one fact a period
     )
 
 

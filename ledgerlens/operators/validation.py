@@ -8,7 +8,7 @@ so together they always equal the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cnpj_digits_valid, digits_only, ledger_amount, strip_ws
@@ -112,13 +112,19 @@ def aggregate_operator_state(enriched: DataFrame) -> DataFrame:
 
 
 def quality_counts(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Input, valid, rejected and unmatched row counts of one run, in one pass."""
-    validated = validate_consolidated(rows)
+    """Input, valid, rejected and unmatched row counts of one run, in one pass.
+
+    Rows are counted per CNPJ before the join, so the many rows without one add a single row to it.
+    """
+    counts = validate_consolidated(rows).groupBy("cnpj").agg(F.count("*").alias("rows"), F.count_if("valid").alias("ok"))
     latest = registry_latest(registry).select("cnpj", F.col("registro_operadora").alias("registro_ans"))
-    joined = validated.join(latest, "cnpj", "left")
+    joined = counts.join(latest, "cnpj", "left")
+
+    def total(column: Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
     return joined.agg(
-        F.count(F.lit(1)).cast("long").alias("input_rows"),
-        F.count_if(F.col("valid")).cast("long").alias("valid_rows"),
-        F.count_if(~F.col("valid")).cast("long").alias("rejected_rows"),
-        F.count_if(F.col("valid") & F.col("registro_ans").isNull()).cast("long").alias("unmatched_rows"),
+        total(F.col("rows")).alias("input_rows"), total(F.col("ok")).alias("valid_rows"),
+        total(F.col("rows") - F.col("ok")).alias("rejected_rows"),
+        total(F.when(F.col("registro_ans").isNull(), F.col("ok"))).alias("unmatched_rows"),
     )

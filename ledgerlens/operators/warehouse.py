@@ -322,12 +322,11 @@ def duplicate_key_report(batches: DataFrame) -> DataFrame:
 def expense_restatements(batches: DataFrame) -> DataFrame:
     """Fact keys whose amount changed from the previous run that carried them.
 
-    Only keys occurring once in their run count (an aggregate, then a semi-join). The
-    window is partitioned by fact key and then holds at most one row per run.
+    Only keys occurring once in their run count, and one aggregate gives both the count and
+    the amount. The window is partitioned by fact key and then holds at most one row per run.
     """
-    gated = expense_gate(batches)
-    single = _key_counts(gated, EXPENSE_KEY).where(F.col("_n") == 1).drop("_n")
-    once = gated.join(single, ["batch_id", *EXPENSE_KEY], "left_semi")
+    once = (expense_gate(batches).groupBy("batch_id", *EXPENSE_KEY)
+            .agg(F.count("*").alias("_n"), F.max("valor_despesas").alias("valor_despesas")).where("_n = 1"))
     w = Window.partitionBy(*EXPENSE_KEY).orderBy("batch_id")
     prev = (once.withColumn("previous_batch_id", F.lag("batch_id").over(w))
             .withColumn("previous_valor", F.lag("valor_despesas").over(w)))

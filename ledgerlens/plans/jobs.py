@@ -95,7 +95,8 @@ def etl_run(spark: SparkSession, files: DataFrame, registry: DataFrame, out_dir:
 
 def export_summary_rows(summary: DataFrame, path: str, compressed: bool = True) -> None:
     """Publish a summary as one CSV sorted by total, measures with exactly five decimals."""
-    ordered = (summary.orderBy(F.desc("total_despesas"), F.asc("razao_social"), F.asc("uf"))
+    # One published file, sorted by the task that writes it.
+    ordered = (summary.repartition(1).sortWithinPartitions(F.desc("total_despesas"), F.asc("razao_social"), F.asc("uf"))
                .select("razao_social", "uf", *[five_decimals(F.col(c).cast("decimal(38,10)")).alias(c)
                                                for c in ("total_despesas", "media_despesas",
                                                          "desvio_padrao_despesas")]))

@@ -12,26 +12,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.headers import norm_key
+from ..functions.headers import column_places
 from ..schemas import REGISTRY_COLUMNS
 from ..session import ship_package
 from .delimited import batched, decode, records
 
 #: Columns without which operators can't be told apart or enriched.
 NEEDED = ("registro_operadora", "cnpj", "razao_social", "modalidade", "uf")
-_COLUMN_OF = {norm_key(name): name for name in REGISTRY_COLUMNS}
 _COLUMNS = ["path", "snapshot_at", "status", "missing", *REGISTRY_COLUMNS]
 
 
-def column_places(header: list[str]) -> dict[str, int]:
-    """Position of each registry column in a header; of several fields with its name the first counts."""
-    places: dict[str, int] = {}
-    for i, field in enumerate(header):
-        if name := _COLUMN_OF.get(norm_key(field)):
-            places.setdefault(name, i)
-    return places
-
-
 def _file_rows(path: str, time: pd.Timestamp, content: bytes) -> Iterator[tuple]:
     rows = records(decode(content)[0], ";")
     places = column_places(next(rows, []))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.headers import column_places
 from ..schemas import REGISTRY_COLUMNS
 
 BOM = "\ufeff"  # byte-order mark that opens published files
@@ -59,11 +60,13 @@ def _is_utf8(spark: SparkSession, path: str) -> bool:
     return bool(ok)
 
 
-def read_registry_file(spark: SparkSession, path: str) -> DataFrame:
-    """The registry file: ``;``-separated, header by name, every column text.
+def read_registry_file(spark: SparkSession, path: str,
+                       needed: tuple[str, ...] = ("registro_operadora", "cnpj", "razao_social")) -> DataFrame:
+    """The registry file: ``;``-separated, every column text.
 
-    UTF-8 (with or without BOM) when valid, else Latin-1. Empty fields read as NULL and
-    white space is kept. Fails when the registration, CNPJ or name column is missing.
+    Columns are found by name, whatever the header's case, accents and punctuation. UTF-8 (with
+    or without BOM) when valid, else Latin-1. Empty fields read as NULL and white space is kept.
+    Fails when a ``needed`` column is missing; enrichment also needs ``modalidade`` and ``uf``.
     """
     encoding = "UTF-8" if _is_utf8(spark, path) else "ISO-8859-1"
     raw = (spark.read.option("sep", ";").option("header", "true").option("encoding", encoding)
@@ -71,11 +74,12 @@ def read_registry_file(spark: SparkSession, path: str) -> DataFrame:
            .option("mode", "PERMISSIVE").option("inferSchema", "false")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .csv(path))
-    renamed = raw.toDF(*[c.lstrip(BOM).strip() for c in raw.columns])
-    missing = [c for c in ("registro_operadora", "cnpj", "razao_social") if c not in renamed.columns]
+    places = column_places(raw.columns)
+    renamed = raw.toDF(*[f"_{i}" for i in range(len(raw.columns))])
+    missing = [c for c in needed if c not in places]
     if missing:
         raise ValueError(f"registry file lacks column(s): {', '.join(missing)}")
-    cols = [F.col(c) if c in renamed.columns else F.lit(None).cast("string").alias(c) for c in REGISTRY_COLUMNS]
+    cols = [(F.col(f"_{places[c]}") if c in places else F.lit(None).cast("string")).alias(c) for c in REGISTRY_COLUMNS]
     return renamed.select(*cols)
 
 

@@ -9,6 +9,7 @@ import os
 import zipfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import analytics, history, ledger, ledger_audit, warehouse
@@ -16,6 +17,7 @@ from ledgerlens.plans import jobs
 from ledgerlens.sources import archives, delimited, ingest
 from ledgerlens.schemas import EXPENSE_SCHEMA
 from ledgerlens.sources.registry_files import read_registry_files, registry_report, registry_rows
+from ledgerlens.sources.stage_files import read_registry_file
 from ledgerlens.sources.table_store import PeriodTable
 
 FACTS = "cnpj string, razao_social string, trimestre int, ano int, valor_despesas decimal(18,5)"
@@ -214,3 +216,13 @@ def test_growth_and_state_answers_worked_by_hand(spark):
     assert [r.cnpj for r in analytics.growth_top5(facts).orderBy("rank").collect()] == ["b", "a"]
     change = {(r.cnpj, r.ano): r.change_pct for r in analytics.period_over_period(facts).collect()}
     assert change == {("a", 2023): None, ("a", 2024): 50.0, ("b", 2023): None, ("b", 2024): 300.0, ("c", 2024): None}
+
+
+def test_registry_file_in_upper_case_latin1_and_without_a_needed_column(spark, scratch):
+    path = f"{scratch}/registry.csv"
+    with open(path, "w", encoding="latin-1") as file:
+        file.write("REGISTRO_OPERADORA;C.N.P.J.;Razão Social\n1;2;São\n")
+    row = read_registry_file(spark, path).first()
+    assert (row.registro_operadora, row.cnpj, row.razao_social, row.uf) == ("1", "2", "São", None)
+    with pytest.raises(ValueError, match="uf"):
+        read_registry_file(spark, path, needed=("cnpj", "uf"))
