@@ -21,7 +21,7 @@ from ledgerlens.sources.tables import read_table
 
 #: Least probability of good quality with which a document stays.
 LEAST_SCORE = 0.3
-#: Share of tokens from documents without and with toxic passages.
+#: Share of tokens from documents without and, at most, with toxic passages.
 TARGETS = {"civil": 0.98, "toxic": 0.02}
 
 
@@ -43,10 +43,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Use toxic documents less often, down to their target share of tokens."""
+    """Use toxic documents less often, down to their target share of tokens; if they have less, keep all documents."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "civil")
     labelled = read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
-    return take_mixture(docs, mix_to_targets(docs, labelled, TARGETS))
+    return take_mixture(docs, mix_to_targets(docs, labelled, TARGETS, at_most=["toxic"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ Everything runs on DataFrame functions. Tokens are words between single spaces.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -36,14 +36,16 @@ def _words(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), " ")
 
 
-def domain_scores(docs: DataFrame, labelled: DataFrame, domains: list[str], sample: int = 20_000,
+def domain_scores(docs: DataFrame, labelled: DataFrame, expected_shares: Mapping[str, float], sample: int = 20_000,
                   key: str = "doc_id", text: str = "text") -> Column:
-    """Each domain's log probability given a text, up to a constant, as an array column in the order of ``domains``.
+    """Each domain's log probability given a text, up to a constant, as an array column in the order of the domains.
 
-    ``labelled`` has the key and ``domain``. For every domain, the words that occur
+    ``expected_shares`` has each domain's share as far as labels don't tell; it counts as much
+    as one labelled document. ``labelled`` has the key and ``domain``. For every domain, the words that occur
     significantly more often in its documents are found. How many of them a text has, none
     included, then tells for or against each domain as it did in the labelled documents.
     """
+    domains = list(expected_shares)
     numbers = range(len(domains))
     labelled = labelled.where(F.col("domain").isin(domains))
     taught = (labelled_documents(docs.select(key, F.col(text).alias("text")), labelled, sample, key)
@@ -74,7 +76,7 @@ def domain_scores(docs: DataFrame, labelled: DataFrame, domains: list[str], samp
             tally[i, p, domains.index(domain)] += count
     chances = np.log(tally / tally.sum(axis=1, keepdims=True))
     tables = [[F.array(*(F.lit(float(v)) for v in chances[i, :, d])) for i in numbers] for d in numbers]
-    prior = [float(np.log((n + 1) / (total + len(domains)))) for n in sizes]
+    prior = [float(np.log(max(n + expected_shares[d], 1e-9))) for n, d in zip(sizes, domains, strict=True)]
     found = [p(_words(F.col(text))) for p in present]
     return F.transform(
         F.array(F.array(*found)),
@@ -86,12 +88,34 @@ def _softmax(scores: Column) -> Column:
     return F.transform(raised, lambda e: e / F.aggregate(raised, F.lit(0.0), lambda total, x: total + x))
 
 
+def wanted_tokens(totals: np.ndarray, share: np.ndarray, bounded: np.ndarray, tokens: float | None = None) -> np.ndarray:
+    """Tokens wanted of each domain, from those that it has and its share of all wanted ones.
+
+    A bounded domain that has less than its share is wanted as it is; domains that aren't
+    bounded make up for it. Without ``tokens`` the sum is the largest that repeats no domain.
+    """
+    free = ~bounded & (share > 0)
+    part = share[free].sum()
+    rest = np.where(free, share, 0.0) / part
+    if tokens is None:
+        tokens = min(totals[free] / share[free])
+        held = tokens * part
+        # The sum is the least that any choice of scarce domains gives; the scarcest are scarce first.
+        for i in sorted(np.flatnonzero(bounded & (share > 0)), key=lambda i: totals[i] / share[i]):
+            held, part = held + totals[i], part + share[i]
+            tokens = min(tokens, held / part)
+    goal = np.where(bounded, np.minimum(totals, share * tokens), 0.0)
+    return goal + rest * (tokens - goal.sum())
+
+
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], tokens: float | None = None,
-                   key: str = "doc_id", text: str = "text", seed: int = 23) -> DataFrame:
+                   at_most: Collection[str] = (), key: str = "doc_id", text: str = "text", seed: int = 23) -> DataFrame:
     """One row per document: its key, ``tokens``, ``posteriors``, ``rate`` and ``copies``.
 
-    ``targets`` gives each domain's share of all expected tokens. ``tokens`` is their total; by
-    default it is the largest that repeats no domain. ``copies`` is the rate rounded up or down
+    ``targets`` gives each domain's share of all expected tokens. For the domains in ``at_most``,
+    which can't be all, it is an upper bound: one that has less stays as it is and doesn't
+    shrink the others. ``tokens`` is the total; by default it is the largest that repeats no
+    domain. Without labels, domains are taken to have their target shares. ``copies`` is the rate rounded up or down
     at random, by a hash of the key, so that it equals the rate on average.
 
     A NULL or empty text has no tokens, the prior's posteriors and a rate like any other.
@@ -103,7 +127,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     numbers = range(len(domains))
     share = np.array([targets[d] for d in domains], dtype=float)
     share /= share.sum()
-    scores = domain_scores(docs, labelled, domains, key=key, text=text)
+    bounded = np.array([d in at_most for d in domains])
+    scores = domain_scores(docs, labelled, dict(zip(domains, share.tolist(), strict=True)), key=key, text=text)
     content = F.coalesce(F.col(text), F.lit(""))
     n_words = F.when(content == "", 0).otherwise(F.length(content) - F.length(F.replace(content, F.lit(" "), F.lit(""))) + 1)
     judged = (docs.select(F.col(key).alias(key), n_words.cast("long").alias("tokens"), scores.alias("scores"))
@@ -120,8 +145,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     for _ in range(MOST_STEPS):
         totals = np.array([value or 0.0 for value in judged.agg(*(F.sum(rate * w) for w in weighted)).first()])
         if goal is None:
-            wanted = share > 0
-            goal = share * (tokens if tokens is not None else min(totals[wanted] / share[wanted]))
+            goal = wanted_tokens(totals, share, bounded, tokens)
         before, left = left, np.abs(totals - goal).sum()
         if left <= _CLOSE * goal.sum() or left > 0.99 * before:
             break  # met, or as near as rates that aren't negative come

@@ -28,7 +28,7 @@ from .url_rules import judge_urls, rule_table
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
              ("block", "com/de/")]
 
-#: Shares of tokens wanted from good documents, low-quality ones and ones with toxic passages.
+#: Shares of tokens wanted from good documents and, at most, from low-quality ones and ones with toxic passages.
 DOMAIN_TARGETS = {"good": 0.95, "junk": 0.04, "toxic": 0.01}
 
 
@@ -80,10 +80,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to use every document so that good, junk and toxic tokens meet their target shares."""
+    """How often to use every document so that junk and toxic tokens have their target shares, or less if scarce."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "good")
     labelled = read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
-    return mix_to_targets(read_table(spark, folder, "documents"), labelled, DOMAIN_TARGETS)
+    return mix_to_targets(read_table(spark, folder, "documents"), labelled, DOMAIN_TARGETS,
+                          at_most=["junk", "toxic"])
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_domains
 from ledgerlens.llm import ngram_join as join_module
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.decision_list import judge_quality, learn_rules
 from ledgerlens.llm.language import identify_languages
-from ledgerlens.llm.mixing import mix_to_targets, take_mixture
+from ledgerlens.llm.mixing import mix_to_targets, take_mixture, wanted_tokens
 from ledgerlens.llm.ngram_join import choose_bands, compare, keep_one_of_each_class, ngram_hashes, ngram_join, word_hashes
 from ledgerlens.llm.quality_model import Machine, score_quality
 
@@ -168,3 +169,25 @@ def test_mixture_meets_its_targets(corpus, odd_docs, no_docs):
     assert taken.columns == corpus.columns and kept[0] >= 0.97 * 771 and kept[1] < 40
     assert mix_to_targets(odd_docs, labelled, {"civil": 0.9, "toxic": 0.1}).count() == 10
     assert mix_to_targets(no_docs, labelled, {"civil": 0.9, "toxic": 0.1}).count() == 0
+
+
+@pytest.mark.parametrize("labels", ["few toxic", "none toxic", "none"])
+def test_clean_documents_stay_where_toxic_ones_are_scarce(spark, tmp_path, labels):
+    rng = random.Random(12)
+    # Made-up documents; one in a hundred has insults.
+    rows = [(i, _prose(rng, 40) + (" you awful fool and liar" if i % 100 == 0 and labels != "none toxic" else ""))
+            for i in range(2_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").cache()
+    known = docs.select("doc_id", F.col("text").contains("awful").cast("int").alias("toxic"))
+    (known.limit(0) if labels == "none" else known).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [r.doc_id for r in mix_domains(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept) == list(range(2_000))
+
+
+def test_scarce_bounded_domains_shrink_no_other():
+    share, bounded = np.array([0.95, 0.04, 0.01]), np.array([False, True, True])
+    for totals in ([950, 400, 100], [950, 1, 100], [950, 400, 0], [950, 1, 2], [0, 5, 5]):
+        goal = wanted_tokens(np.array(totals, dtype=float), share, bounded)
+        assert goal[0] == pytest.approx(totals[0])
+        for has, wanted, most in zip(totals[1:], goal[1:], share[1:], strict=True):
+            assert wanted == pytest.approx(min(has, most * goal.sum()))
