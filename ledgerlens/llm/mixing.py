@@ -6,12 +6,13 @@ expected tokens of each domain match the targets. The rates solve a nonnegative
 problem by projected gradient steps: each step needs the domains' totals only, one small
 aggregate over all documents, so neither rates nor documents leave the cluster.
 
-Everything runs on DataFrame functions. Tokens are words between single spaces.
+Everything runs on DataFrame functions. Tokens are words, whatever white space is
+between them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,12 +34,12 @@ _CLOSE = 1e-6
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), " ")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\h\v]+"), "")
 
 
 def domain_scores(docs: DataFrame, labelled: DataFrame, expected_shares: Mapping[str, float], sample: int = 20_000,
-                  key: str = "doc_id", text: str = "text") -> Column:
-    """Each domain's log probability given a text, up to a constant, as an array column in the order of the domains.
+                  key: str = "doc_id", text: str = "text") -> Callable[[Column], Column]:
+    """A function of a column of words that gives each domain's log probability, up to a constant, in an array.
 
     ``expected_shares`` has each domain's share as far as labels don't tell; it counts as much
     as one labelled document. ``labelled`` has the key and ``domain``. For every domain, the words that occur
@@ -56,7 +57,7 @@ def domain_scores(docs: DataFrame, labelled: DataFrame, expected_shares: Mapping
 
     counts = (taught.select("domain", F.explode("words").alias("word")).groupBy("word")
               .agg(F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n_{i}") for i, d in enumerate(domains)))
-              .where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("word") != "")))
+              .where(F.col("n") >= LEAST_DOCUMENTS))
     expected = [F.col("n") * (size / total) for size in sizes]
     excess = [(F.col(f"n_{i}") - e) / F.sqrt(e + 1) for i, e in enumerate(expected)]
     is_telling = [(F.col(f"n_{i}") > 2 * e) & (excess[i] > 3) for i, e in enumerate(expected)]
@@ -77,9 +78,8 @@ def domain_scores(docs: DataFrame, labelled: DataFrame, expected_shares: Mapping
     chances = np.log(tally / tally.sum(axis=1, keepdims=True))
     tables = [[F.array(*(F.lit(float(v)) for v in chances[i, :, d])) for i in numbers] for d in numbers]
     prior = [float(np.log(max(n + expected_shares[d], 1e-9))) for n, d in zip(sizes, domains, strict=True)]
-    found = [p(_words(F.col(text))) for p in present]
-    return F.transform(
-        F.array(F.array(*found)),
+    return lambda words: F.transform(
+        F.array(F.array(*(p(words) for p in present))),
         lambda p: F.array(*(sum((tables[d][i][p[i]] for i in numbers), F.lit(prior[d])) for d in numbers)))[0]
 
 
@@ -129,9 +129,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     share /= share.sum()
     bounded = np.array([d in at_most for d in domains])
     scores = domain_scores(docs, labelled, dict(zip(domains, share.tolist(), strict=True)), key=key, text=text)
-    content = F.coalesce(F.col(text), F.lit(""))
-    n_words = F.when(content == "", 0).otherwise(F.length(content) - F.length(F.replace(content, F.lit(" "), F.lit(""))) + 1)
-    judged = (docs.select(F.col(key).alias(key), n_words.cast("long").alias("tokens"), scores.alias("scores"))
+    judged = (docs.select(F.col(key).alias(key), _words(F.col(text)).alias("words"))
+              .select(key, F.size("words").cast("long").alias("tokens"), scores(F.col("words")).alias("scores"))
               .select(key, "tokens", _softmax(F.col("scores")).alias("posteriors")))
     judged = judged.checkpoint()  # every step reads it; texts are read once
 

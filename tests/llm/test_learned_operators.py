@@ -184,6 +184,18 @@ def test_clean_documents_stay_where_toxic_ones_are_scarce(spark, tmp_path, label
     assert sorted(kept) == list(range(2_000))
 
 
+def test_mixture_takes_any_white_space_between_words(spark, corpus):
+    labelled = corpus.select("doc_id", F.when(F.col("toxic") == 1, "toxic").otherwise("civil").alias("domain"))
+    words = f"{_prose(random.Random(3), 27, ending='ung')} you awful fool and liar".split()
+    texts = [space.join(words) for space in (" ", "\n", "\t", "  ", " \r\n", "\u00a0")] + [f"\n {' '.join(words)} \n"]
+    added = spark.createDataFrame([(1_000 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    mixed = mix_to_targets(corpus.select("doc_id", "text").union(added), labelled, {"civil": 0.98, "toxic": 0.02})
+    found = {(r.tokens, *r.posteriors) for r in mixed.where("doc_id >= 1000").collect()}
+    assert len(found) == 1
+    tokens, civil, toxic = found.pop()
+    assert tokens == 32 and toxic > civil
+
+
 def test_scarce_bounded_domains_shrink_no_other():
     share, bounded = np.array([0.95, 0.04, 0.01]), np.array([False, True, True])
     for totals in ([950, 400, 100], [950, 1, 100], [950, 400, 0], [950, 1, 2], [0, 5, 5]):
