@@ -3,7 +3,8 @@
 A text is a normalised TF-IDF vector over hashed byte n-grams of its lower-case letters.
 Each language has several centroids, found by clustering its labelled texts, so that
 different kinds of text don't blur into one average. The centroid of greatest cosine names
-the language; a text too far from all of them is rejected.
+the language; a text too far from all of them is rejected. Long texts come nearer to their
+centroid than short ones, so how far is too far depends on the length.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ UNKNOWN = "und"
 #: Buckets of hashed n-grams.
 BUCKETS = 1 << 13
 _ROWS = 256
+#: Labelled texts of similar length from which one least cosine is set.
+BAND_TEXTS = 100
 #: ASCII bytes other than letters become spaces; bytes of other characters stay.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -45,19 +48,22 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
 
 
 class Centroids(NamedTuple):
-    """Languages with the centroids of all of them, and the least cosine that is accepted."""
+    """Languages with the centroids of all of them, and the cosine that texts from each length up must exceed."""
 
     languages: list[str]
     weights: np.ndarray
     vectors: np.ndarray
-    least: float
-
-    def nearest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of the nearest centroid of each text, and the cosine with it."""
-        rows = _normalised(np.stack([ngram_counts(t) for t in texts]) * self.weights)
-        cosines = rows @ self.vectors.T
+    lengths: np.ndarray
+    least: np.ndarray
+
+    def nearest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the nearest centroid of each text, the cosine with it, and whether that is too little."""
+        counts = np.stack([ngram_counts(t) for t in texts])
+        band = np.searchsorted(self.lengths, np.count_nonzero(counts, axis=1), side="right") - 1
+        cosines = _normalised(counts * self.weights) @ self.vectors.T
         best = cosines.argmax(axis=1)
-        return best, cosines[np.arange(len(texts)), best]
+        found = cosines[np.arange(len(texts)), best]
+        return best, found, found <= self.least[band]
 
 
 def _cluster(rows: np.ndarray, most: int, rounds: int = 10) -> np.ndarray:
@@ -73,23 +79,44 @@ def _cluster(rows: np.ndarray, most: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def fit_centroids(texts: list[str], languages: np.ndarray, clusters: int = 4, tolerance: float = 0.2) -> Centroids:
-    """Fit centroids. A text is accepted from ``tolerance`` times the cosine that 99 % of the texts reach."""
+def _language_centroids(rows: np.ndarray, languages: np.ndarray, clusters: int) -> tuple[list[str], np.ndarray]:
+    names, vectors = [], [np.zeros((0, BUCKETS), np.float32)]
+    for language in np.unique(languages):
+        centres = _cluster(rows[languages == language], clusters)
+        names += [str(language)] * len(centres)
+        vectors.append(centres)
+    return names, np.vstack(vectors).astype(np.float32)
+
+
+def fit_centroids(texts: list[str], languages: np.ndarray, clusters: int = 4, tolerance: float = 0.8) -> Centroids:
+    """Fit centroids, and the least cosines by length, a text's length being its number of different n-grams.
+
+    A text is accepted above ``tolerance`` times the cosine that 99 % of the texts of similar
+    length reach with centroids of other texts: those that a text has shaped are too near to it.
+    """
     if not len(texts):
-        return Centroids([], np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), 1.0)
+        nothing = np.zeros(1, np.float32)
+        return Centroids([], np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), nothing, nothing)
     rows = np.empty((len(texts), BUCKETS), dtype=np.float32)  # the one large array, changed in place
     for row, text in zip(rows, texts, strict=True):
         row[:] = ngram_counts(text)
+    sizes = np.count_nonzero(rows, axis=1)
     weights = np.log((1 + len(texts)) / (1 + np.count_nonzero(rows, axis=0))).astype(np.float32) + np.float32(0.1)
     rows *= weights
     _normalised(rows)
-    names, vectors = [], []
+
+    half = np.zeros(len(texts), dtype=bool)
     for language in np.unique(languages):
-        centres = _cluster(rows[languages == language], clusters)
-        names += [str(language)] * len(centres)
-        vectors.append(centres)
-    found = np.vstack(vectors).astype(np.float32)
-    return Centroids(names, weights, found, tolerance * float(np.quantile((rows @ found.T).max(axis=1), 0.01)))
+        half[np.flatnonzero(languages == language)[1::2]] = True
+    reached = np.zeros(len(texts))
+    for shaping in (half, ~half):
+        _, others = _language_centroids(rows[shaping], languages[shaping], clusters)
+        reached[~shaping] = (rows[~shaping] @ others.T).max(axis=1, initial=0)
+    bands = np.array_split(np.argsort(sizes, kind="stable"), max(len(texts) // BAND_TEXTS, 1))
+    lengths = np.array([0, *(sizes[band[0]] for band in bands[1:])])
+    least = np.array([tolerance * np.quantile(reached[band], 0.01) for band in bands])
+    names, vectors = _language_centroids(rows, languages, clusters)
+    return Centroids(names, weights, vectors, lengths, least)
 
 
 def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int = 600, key: str = "doc_id",
@@ -123,9 +150,9 @@ def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int =
                 if not model.languages:
                     found += [(UNKNOWN, 0.0, True)] * len(part)
                     continue
-                for t, k, cosine in zip(part, *model.nearest(part), strict=True):
+                for t, k, cosine, far in zip(part, *model.nearest(part), strict=True):
                     lettered = any(map(str.isalpha, t))
-                    found.append((model.languages[k], min(max(float(cosine), 0.0), 1.0), bool(cosine < model.least))
+                    found.append((model.languages[k], min(max(float(cosine), 0.0), 1.0), bool(far))
                                  if lettered else (UNKNOWN, 0.0, True))
             yield pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
 

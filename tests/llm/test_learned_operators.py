@@ -123,6 +123,24 @@ def test_language_of_held_out_texts(corpus, odd_docs, no_docs):
     assert {r.lang_pred for r in unknown.collect()} == {"und"}
 
 
+def test_long_texts_of_an_unlearned_language_are_rejected(spark):
+    # Made-up languages that share some syllables; the unlearned one is much like the first.
+    rng, rows = random.Random(6), []
+    syllables = {"a": "ba do gu ki", "b": "le mi no pu", "c": "ba do gu ra"}
+    for i in range(900):
+        language = "abc"[i % 3]
+        own = f"{syllables[language]} zan fel".split()
+        words = rng.randint(3, 6) if i % 10 == 0 else rng.randint(80, 120)
+        rows.append((i, " ".join("".join(rng.choices(own, k=3)) for _ in range(words)), language, words))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, words int")
+    found = identify_languages(docs, learn=(F.col("lang") != "c") & (F.col("doc_id") % 4 != 0)).join(docs, "doc_id")
+    unlearned, held_out = found.where("lang = 'c' and words >= 80"), found.where("lang != 'c' and doc_id % 4 = 0")
+    assert unlearned.where("rejected").count() >= 0.97 * unlearned.count()
+    for size in ("words < 80", "words >= 80"):
+        known = held_out.where(size)
+        assert known.where("not rejected and lang_pred = lang").count() >= 0.9 * known.count()
+
+
 def test_quality_of_held_out_texts(corpus, odd_docs, no_docs):
     labels = corpus.select("doc_id", "quality")
     scored = score_quality(corpus.drop("quality"), labels, learn=F.col("doc_id") % 4 != 0).join(labels, "doc_id").where("doc_id % 4 = 0")
