@@ -12,94 +12,23 @@ group of bounded size at a time.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark import SparkFiles, TaskContext
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerlens.session import ship_package
 
 from .token_counts import share_file
+from .word_ids import shared_encoder
 
 #: Tokens that are packed together, which bounds a task's memory and the share of padding.
 GROUP_TOKENS = 1_000_000
-#: Entries of a worker's table of encoded words; a full table is started anew.
-WORDS_KEPT = 1_200_000
 #: Documents that are encoded together.
-_TOGETHER = 400
-_ID_BYTES = 4
-
-
-class WordEncoder:
-    """Token identifiers of whole texts from a vocabulary that drops white space.
-
-    Such a vocabulary encodes each word alike wherever it stands, so words are encoded once
-    and looked up. Identifiers are bytes: little-endian unsigned 32-bit numbers.
-    """
-
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        #: Texts that hold one of these are encoded whole: str.split() cuts at the separators, the vocabulary doesn't.
-        self.unsplit = [*(token.content for token in added), "\x1c", "\x1d", "\x1e", "\x1f"]
-        #: Tokens that end a word, by number.
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
-        """The identifiers of different words.
-
-        Most words are letters with at most one mark after them. They are encoded as one text,
-        which is much faster, and told apart by the tokens that end a run of letters or a mark.
-        """
-        runs = {word: 1 if word.isalpha() else 2 for word in words
-                if max(word) < "\u0100" and (word.isalpha() or word[:-1].isalpha() and word[-1] in ".,;:!?")}
-        found = {}
-        if runs and self.ends.any():
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, dtype="<u4")
-            cuts = (np.flatnonzero(self.ends[ids]) + 1)[np.cumsum(list(runs.values())) - 1] * _ID_BYTES
-            data = ids.tobytes()
-            found = dict(zip(runs, map(data.__getitem__, map(slice, [0, *cuts[:-1]], cuts)), strict=True))
-        rest = [word for word in words if word not in found]
-        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        found.update((word, array("I", e.ids).tobytes()) for word, e in zip(rest, encoded, strict=True))
-        return found
-
-    def _words(self, text: str) -> list[str]:
-        if any(mark in text for mark in self.unsplit):
-            return [text]
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return text.split()
-        return text.lower().split()  # in Latin-1, lower case keeps the normal form
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The identifiers of each text; words that are new in these texts are encoded together."""
-        known = self.known
-        if len(known) > WORDS_KEPT:
-            known.clear()
-        split = [self._words(text) for text in texts]
-        found = [list(map(known.get, words)) for words in split]
-        new = {word for words, ids in zip(split, found, strict=True) if None in ids
-               for word, i in zip(words, ids, strict=True) if i is None}
-        fresh = self._encode(list(new))
-        known.update(fresh)
-        return [b"".join([fresh[word] if i is None else i for word, i in zip(words, ids, strict=True)] if None in ids
-                         else ids) for words, ids in zip(split, found, strict=True)]
-
-
-@lru_cache(maxsize=2)
-def _encoder(name: str) -> WordEncoder:
-    return WordEncoder(SparkFiles.get(name))
+_TOGETHER = 2_000
 
 
 def place(lengths: list[int], capacity: int, attention: float) -> tuple[list[tuple[int, int, int, int, int]], int]:
@@ -147,44 +76,46 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
     Columns: the key, ``start`` (the document's ids before the piece), ``length``, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``. Each
     document ends with ``end_id``. A NULL or empty text is a document of that id alone;
-    repeated rows are packed one by one; very long texts are cut over many sequences; an
-    empty table gives an empty result. Other columns are ignored.
+    repeated rows, rows that share a key and rows with a NULL key are packed one by one; very
+    long texts are cut over many sequences; an empty table gives an empty result. Other columns
+    are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     name = share_file(spark, vocabulary)
-    rows = docs.select(F.col(key).alias(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    end = np.array([end_id], dtype="<u4").tobytes()
+    rows = docs.select(F.col(key).alias(key), F.col(text).alias("text"))
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(name)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(name)
         first_id = TaskContext.get().partitionId() << 33  # ids of different tasks never meet
-        keys, encoded, tokens = [], [], 0
+        keys, encoded, counts = [], [], []
 
-        def packed() -> pd.DataFrame:
+        def packed() -> pa.RecordBatch:
             nonlocal first_id
-            lengths = [len(ids) // _ID_BYTES for ids in encoded]
-            pieces, sequences = place(lengths, capacity, attention)
-            out = pd.DataFrame(pieces, columns=["document", "start", "length", "sequence_id", "offset"])
-            out["sequence_id"] += first_id
-            out["ids"] = [encoded[d][s * _ID_BYTES:(s + n) * _ID_BYTES] for d, s, n, _, _ in pieces]
-            out["doc_tokens"] = np.array(lengths)[out["document"]]
-            out[key] = pd.Series(keys, dtype=object).take(out["document"]).to_numpy()
+            lengths = np.concatenate(counts)
+            data, begins = np.concatenate(encoded).tobytes(), np.concatenate([[0], lengths.cumsum()])
+            pieces, sequences = place(lengths.tolist(), capacity, attention)
+            document, start, length, sequence, offset = np.array(pieces, dtype=np.int64).T
+            at = (begins[document] + start) * 4
+            out = {key: pa.concat_arrays(keys).take(pa.array(document)), "start": start, "length": length,
+                   "ids": pa.array(map(data.__getitem__, map(slice, at, at + length * 4)), pa.binary()),
+                   "doc_tokens": lengths[document], "sequence_id": sequence + first_id, "offset": offset}
             first_id += sequences
-            return out[[key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
+            return pa.RecordBatch.from_pydict(out)
 
         for batch in batches:
             for first in range(0, len(batch), _TOGETHER):
-                part = batch.iloc[first:first + _TOGETHER]
-                keys += list(part[key])
-                encoded += [ids + end for ids in encoder.ids(list(part["text"]))]
-                tokens += sum(map(len, encoded[-len(part):])) // _ID_BYTES
-                if tokens >= GROUP_TOKENS:
+                part = batch.slice(first, _TOGETHER)
+                ids, lengths = encoder.encode_ended(part.column(1), end_id)
+                keys.append(part.column(0))
+                encoded.append(ids)
+                counts.append(lengths)
+                if sum(map(len, encoded)) >= GROUP_TOKENS:
                     yield packed()
-                    keys, encoded, tokens = [], [], 0
+                    keys, encoded, counts = [], [], []
         if keys:
             yield packed()
 
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInPandas(pack, f"`{key}` {kind}, start long, length long, ids binary, doc_tokens long, "
-                                  "sequence_id long, offset long")
+    return rows.mapInArrow(pack, f"`{key}` {kind}, start long, length long, ids binary, doc_tokens long, "
+                                 "sequence_id long, offset long")

@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import read_table
 
+from .alignment import align_tokens, support_links
 from .decision_list import judge_quality
 from .fingerprints import compare_with_edits
 from .language import identify_languages
@@ -20,6 +22,7 @@ from .mixing import mix_to_targets
 from .ngram_join import ngram_join
 from .packing import pack_documents
 from .quality_model import score_quality
+from .sequence_files import read_documents, write_sequences
 from .sharding import assign_shards
 from .token_counts import count_tokens
 from .url_rules import judge_urls, rule_table
@@ -103,3 +106,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of one of pieces line up in every document."""
+    aligned = align_tokens(read_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"),
+                           vocabulary_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return support_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def sequence_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to files of 2048-token sequences and read back, with a checksum of their ids."""
+    place = new_run_dir(spark, "sequences")
+    write_sequences(read_table(spark, folder, "documents"), place, vocabulary_path(), length=2048)
+    return read_documents(spark, place).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -8,17 +8,19 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.fingerprints import RUN, WINDOW, compare_with_edits, fingerprint, run_hashes, winnow
-from ledgerlens.llm.packing import WordEncoder, pack_documents, place
+from ledgerlens.llm.packing import pack_documents, place
 from ledgerlens.llm.sharding import assign_shards, write_shards
 from ledgerlens.llm.text_counts import COUNTS, describe
 from ledgerlens.llm.token_counts import PairMerger, count_tokens
 from ledgerlens.llm.url_rules import judge_urls, rule_table
+from ledgerlens.llm.word_ids import WordEncoder
 
 
 def test_shards_are_even_and_mixed(spark):
@@ -65,7 +67,7 @@ def test_tokens_equal_the_library(coders, parts):
     text = "".join(parts).encode("utf-8", "replace").decode()
     expected = library.encode(text, add_special_tokens=False).ids
     assert merger.count(text) == len(expected)
-    assert np.frombuffer(encoder.ids([text])[0], "<u4").tolist() == expected
+    assert encoder.encode(pa.array([text, None, f"{text} a", text])).to_pylist()[::3] == [expected, expected]
 
 
 def test_token_counts_of_odd_rows(odd_docs, no_docs, vocabulary):
