@@ -66,8 +66,8 @@ class Centroids(NamedTuple):
         return best, found, found <= self.least[band]
 
 
-def _cluster(rows: np.ndarray, most: int, rounds: int = 10) -> np.ndarray:
-    """Unit centroids of rows by cosine; starts are spread by taking the farthest row each time."""
+def cluster_directions(rows: np.ndarray, most: int, rounds: int = 10) -> np.ndarray:
+    """At most ``most`` unit centroids of rows by cosine; starts are spread by taking the farthest row each time."""
     centres = _normalised(rows.mean(axis=0, keepdims=True))
     while len(centres) < min(most, len(rows)):
         centres = np.vstack([centres, rows[(rows @ centres.T).max(axis=1).argmin()]])
@@ -82,7 +82,7 @@ def _cluster(rows: np.ndarray, most: int, rounds: int = 10) -> np.ndarray:
 def _language_centroids(rows: np.ndarray, languages: np.ndarray, clusters: int) -> tuple[list[str], np.ndarray]:
     names, vectors = [], [np.zeros((0, BUCKETS), np.float32)]
     for language in np.unique(languages):
-        centres = _cluster(rows[languages == language], clusters)
+        centres = cluster_directions(rows[languages == language], clusters)
         names += [str(language)] * len(centres)
         vectors.append(centres)
     return names, np.vstack(vectors).astype(np.float32)

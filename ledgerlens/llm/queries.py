@@ -17,6 +17,7 @@ from ledgerlens.sources.tables import read_table
 from .alignment import align_tokens, support_links
 from .decision_list import judge_quality
 from .fingerprints import compare_with_edits
+from .hard_negatives import mine_hard_negatives
 from .language import identify_languages
 from .mixing import mix_to_targets
 from .ngram_join import ngram_join
@@ -121,3 +122,14 @@ def sequence_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     place = new_run_dir(spark, "sequences")
     write_sequences(read_table(spark, folder, "documents"), place, vocabulary_path(), length=2048)
     return read_documents(spark, place).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector and each of its five positives, the three hardest negatives.
+
+    Every seventh vector counts under the next label, so that labels and clusters don't coincide.
+    """
+    number = F.col("vec_id")
+    label = F.when(number % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(rows, number % 50 == 0)
