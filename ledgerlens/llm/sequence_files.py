@@ -36,17 +36,21 @@ _TOGETHER = 2_000
 
 
 class SequenceWriter:
-    """Writes one file of sequences and the list of its documents."""
+    """Writes one file of sequences and the list of its documents.
 
-    def __init__(self, path: str, length: int, key: pa.Field):
+    Identifiers take two bytes each if ``most``, the greatest one, allows it, else four.
+    """
+
+    def __init__(self, path: str, length: int, key: pa.Field, most: int):
         self.files, place = FileSystem.from_uri(path)
         self.length = length
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.kind = np.dtype(np.uint16 if most < 1 << 16 else np.uint32)
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(self.kind), length)), ("mask", pa.list_(pa.uint8(), length))])
         self.listed = pa.schema([key, ("start", pa.int64()), ("n_tokens", pa.int64())])
         self.files.create_dir(place.rpartition("/")[0], recursive=True)
         self.streams = [self.files.open_output_stream(f"{place}.{kind}") for kind in ("sequences", "documents")]
         self.sequences, self.documents = map(pa.ipc.new_file, self.streams, (self.schema, self.listed))
-        self.waiting = np.zeros(0, dtype=np.uint32)  # tokens short of a batch
+        self.waiting = np.zeros(0, dtype=self.kind)  # tokens short of a batch
         self.tokens = self.count = 0
 
     def add(self, keys: pa.Array, ids: np.ndarray, counts: np.ndarray) -> None:
@@ -55,7 +59,7 @@ class SequenceWriter:
         self.documents.write_batch(pa.record_batch([keys, pa.array(starts), pa.array(counts)], schema=self.listed))
         self.tokens += len(ids)
         self.count += len(keys)
-        self.waiting = np.concatenate([self.waiting, ids])
+        self.waiting = np.concatenate([self.waiting, ids.astype(self.kind)])
         size = BATCH_SEQUENCES * self.length
         for first in range(0, len(self.waiting) // size * size, size):
             self._write(self.waiting[first : first + size])
@@ -105,7 +109,7 @@ class SequenceFile:
             part = self._batch(start // size).column("ids").values.slice(first, min(count, size - first)).to_numpy()
             parts.append(part)
             start, count = start + len(part), count - len(part)
-        return parts[0] if len(parts) == 1 else np.concatenate([*parts, np.zeros(0, np.uint32)])
+        return parts[0] if len(parts) == 1 else np.concatenate([*parts, np.zeros(0, np.uint16)])
 
     def documents(self) -> Iterator[pa.RecordBatch]:
         """Key, first token and number of tokens of each document, in order."""
@@ -138,7 +142,7 @@ def write_sequences(docs: DataFrame, path: str, vocabulary: str, length: int = 2
         number = TaskContext.get().partitionId()
         place = f"{path}/{number:06d}-{uuid.uuid4().hex}"
         for batch in batches:
-            writer = writer or SequenceWriter(place, length, batch.schema.field(0).with_name(key))
+            writer = writer or SequenceWriter(place, length, batch.schema.field(0).with_name(key), max(encoder.greatest, end_id))
             for first in range(0, len(batch), _TOGETHER):
                 part = batch.slice(first, _TOGETHER)
                 writer.add(part.column(0), *encoder.encode_ended(part.column(1), end_id))
@@ -170,7 +174,7 @@ def read_documents(spark: SparkSession, path: str, key: str = "doc_id", kind: st
                 file = SequenceFile(name)
                 for listed in file.documents():
                     spans = zip(*(listed.column(c).to_pylist() for c in ("start", "n_tokens")), strict=True)
-                    ids = pa.array((file.tokens(*span).tobytes() for span in spans), pa.binary())
+                    ids = pa.array((file.tokens(*span).astype("<u4").tobytes() for span in spans), pa.binary())
                     starts = pa.array(listed.column("start").to_numpy() + before)
                     yield pa.RecordBatch.from_arrays([listed.column(0), starts, listed.column("n_tokens"), ids],
                                                      names=[key, "start", "n_tokens", "ids"])

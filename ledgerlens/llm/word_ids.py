@@ -57,7 +57,8 @@ class WordEncoder:
         self.unsplit = "|".join([*added, r"[\x1c-\x1f]"])
         #: Tokens that end a run, by number.
         numbers = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(numbers.values()) + 1, dtype=bool)
+        self.greatest = max(numbers.values())
+        self.ends = np.zeros(self.greatest + 1, dtype=bool)
         self.ends[[number for token, number in numbers.items() if token.endswith("</w>")]] = True
         self.runs_of = self._run_pattern(vocabulary).findall
         self.young = {"\n": b""}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import sequence_files
@@ -38,10 +39,11 @@ def test_documents_come_back(spark, odd_docs, no_docs, vocabulary, scratch):
     assert read_documents(spark, f"{scratch}/none").count() == 0
 
 
-def test_runs_across_batches(scratch, monkeypatch):
+@pytest.mark.parametrize("most", [36, 1 << 16])
+def test_runs_across_batches(scratch, monkeypatch, most):
     monkeypatch.setattr(sequence_files, "BATCH_SEQUENCES", 2)
-    writer = SequenceWriter(f"{scratch}/file", 4, pa.field("doc_id", pa.int64()))
-    ids = np.arange(37, dtype=np.uint32)
+    writer = SequenceWriter(f"{scratch}/file", 4, pa.field("doc_id", pa.int64()), most)
+    ids = np.arange(37, dtype=np.uint32) + most - 36
     for first, last, counts in ((0, 5, [2, 3]), (5, 30, [25]), (30, 37, [7])):
         writer.add(pa.array(range(len(counts))), ids[first:last], np.array(counts))
     writer.close()
@@ -49,4 +51,4 @@ def test_runs_across_batches(scratch, monkeypatch):
     assert file.batches.num_record_batches == 5
     for start in range(37):
         for end in range(start, 38):
-            assert file.tokens(start, end - start).tolist() == list(range(start, end))
+            assert file.tokens(start, end - start).tolist() == ids[start:end].tolist()
