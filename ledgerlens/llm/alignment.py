@@ -32,7 +32,7 @@ from ledgerlens.session import new_run_dir, ship_package
 from .token_counts import printable_bytes, share_file
 
 #: Bytes of text that are aligned together; a longer document is aligned alone.
-BYTES_TOGETHER = 3 << 20
+BYTES_TOGETHER = 1 << 20
 #: Words that are encoded as one text.
 _JOINED = 1_000
 _SPACE = "▁"

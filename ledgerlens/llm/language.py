@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
 def ngram_counts(text: str) -> np.ndarray:
-    """Dampened counts of the text's hashed 2- and 3-byte runs, words being apart by one space."""
+    """Dampened counts of the text's hashed 2- and 3-byte runs by bucket, words being apart by one space."""
     words = text.lower().encode("utf-8", "replace").translate(_LETTERS).split()
     data = np.frombuffer(b" " + b" ".join(words) + b" ", dtype=np.uint8).astype(np.uint32)
     if len(data) < 3:
@@ -88,18 +89,21 @@ def _language_centroids(rows: np.ndarray, languages: np.ndarray, clusters: int)
     return names, np.vstack(vectors).astype(np.float32)
 
 
-def fit_centroids(texts: list[str], languages: np.ndarray, clusters: int = 4, tolerance: float = 0.8) -> Centroids:
+def fit_centroids(texts: list[tuple[np.ndarray, np.ndarray]], languages: np.ndarray, clusters: int = 4,
+                  tolerance: float = 0.8) -> Centroids:
     """Fit centroids, and the least cosines by length, a text's length being its number of different n-grams.
 
+    Each text is given by the buckets of its n-grams and their dampened counts.
+
     A text is accepted above ``tolerance`` times the cosine that 99 % of the texts of similar
     length reach with centroids of other texts: those that a text has shaped are too near to it.
     """
     if not len(texts):
         nothing = np.zeros(1, np.float32)
         return Centroids([], np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), nothing, nothing)
-    rows = np.empty((len(texts), BUCKETS), dtype=np.float32)  # the one large array, changed in place
-    for row, text in zip(rows, texts, strict=True):
-        row[:] = ngram_counts(text)
+    rows = np.zeros((len(texts), BUCKETS), dtype=np.float32)  # the one large array, changed in place
+    for row, (buckets, counts) in zip(rows, texts, strict=True):
+        row[buckets] = counts
     sizes = np.count_nonzero(rows, axis=1)
     weights = np.log((1 + len(texts)) / (1 + np.count_nonzero(rows, axis=0))).astype(np.float32) + np.float32(0.1)
     rows *= weights
@@ -119,7 +123,7 @@ def fit_centroids(texts: list[str], languages: np.ndarray, clusters: int = 4, to
     return Centroids(names, weights, vectors, lengths, least)
 
 
-def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int = 600, key: str = "doc_id",
+def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int = 1_000, key: str = "doc_id",
                     text: str = "text", language: str = "lang", seed: int = 11) -> Callable[[Column], Column]:
     """A function of a text column that gives ``lang_pred``, ``score`` and ``rejected``.
 
@@ -136,9 +140,21 @@ def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int =
     for name, count in known.groupBy(language).count().collect():  # one row per language
         chosen |= (F.col(language) == name) & (drawn < int(min(1.0, sample / count) * steps))
     taught = known.where(chosen).select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(language).alias("language"))
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = [ngram_counts(t) for t in batch["text"]]
+            buckets = [np.flatnonzero(c) for c in counts]
+            yield pd.DataFrame({"language": batch["language"], "digest": [crc32(t.encode()) for t in batch["text"]],
+                                "buckets": buckets, "counts": [c[b] for c, b in zip(counts, buckets, strict=True)]})
+
     # Sorted, so that the result doesn't depend on how the table is cut into files.
-    fitted = taught.where(F.col("text") != "").toPandas().sort_values(["language", "text"])
-    shared = spark.sparkContext.broadcast(fit_centroids(list(fitted["text"]), fitted["language"].to_numpy()))
+    fitted = (taught.where(F.col("text") != "")
+              .mapInPandas(extract, "language string, digest long, buckets array<int>, counts array<float>")
+              .toPandas().sort_values(["language", "digest"]))
+    model = fit_centroids(list(zip(fitted["buckets"], fitted["counts"], strict=True)), fitted["language"].to_numpy())
+    del fitted
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -148,7 +164,7 @@ def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int =
             for start in range(0, len(texts), _ROWS):
                 part = [t or "" for t in texts.iloc[start : start + _ROWS]]
                 if not model.languages:
-                    found += [(UNKNOWN, 0.0, True)] * len(part)
+                    found += [(UNKNOWN, 0.0, not any(map(str.isalpha, t))) for t in part]
                     continue
                 for t, k, cosine, far in zip(part, *model.nearest(part), strict=True):
                     lettered = any(map(str.isalpha, t))
@@ -163,8 +179,8 @@ def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """One row per document: its key, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``.
 
     ``lang_pred`` names the nearest language even for a rejected text. A text that is NULL or
-    has no letter is ``und``, scores 0 and is rejected, as is every text when there is nothing
-    to learn from. Repeated rows get equal answers; an empty table gives an empty result.
+    has no letter is ``und``, scores 0 and is rejected. With nothing to learn from, every other text
+    is ``und`` too, but not rejected. Repeated rows get equal answers; an empty table gives an empty result.
     Options are those of ``learn_languages``; other columns are ignored.
     """
     predicted = learn_languages(docs, key=key, text=text, **options)

@@ -2,7 +2,7 @@
 
 The identifiers of all documents, in order of their keys, form one row of tokens that is cut
 into sequences of fixed length. A file's batches have two columns of fixed-size lists, ``ids``
-and ``mask`` (1 for a token, 0 for padding), so a sequence's place in a memory-mapped file
+and ``mask`` (true for a token, false for padding), so a sequence's place in a memory-mapped file
 follows from its number. A second file beside it lists the documents: key, first token and
 number of tokens. Only a file's last sequence is padded.
 
@@ -45,7 +45,7 @@ class SequenceWriter:
         self.files, place = FileSystem.from_uri(path)
         self.length = length
         self.kind = np.dtype(np.uint16 if most < 1 << 16 else np.uint32)
-        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(self.kind), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(self.kind), length)), ("mask", pa.list_(pa.bool_(), length))])
         self.listed = pa.schema([key, ("start", pa.int64()), ("n_tokens", pa.int64())])
         self.files.create_dir(place.rpartition("/")[0], recursive=True)
         self.streams = [self.files.open_output_stream(f"{place}.{kind}") for kind in ("sequences", "documents")]
@@ -67,7 +67,7 @@ class SequenceWriter:
 
     def _write(self, ids: np.ndarray) -> None:
         padding = -len(ids) % self.length
-        columns = np.pad(ids, (0, padding)), np.pad(np.ones(len(ids), np.uint8), (0, padding))
+        columns = np.pad(ids, (0, padding)), np.pad(np.ones(len(ids), bool), (0, padding))
         self.sequences.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(c), self.length) for c in columns], schema=self.schema))
 
@@ -95,11 +95,11 @@ class SequenceFile:
             self._held = number, self.batches.get_batch(number)
         return self._held[1]
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Identifiers and mask of a sequence, as views of the file."""
         batch, first = self._batch(number // BATCH_SEQUENCES), number % BATCH_SEQUENCES * self.length
-        ids, mask = (batch.column(c).values.slice(first, self.length).to_numpy() for c in ("ids", "mask"))
-        return ids, mask
+        ids, mask = (batch.column(c).values.slice(first, self.length) for c in ("ids", "mask"))
+        return ids.to_numpy(), mask
 
     def tokens(self, start: int, count: int) -> np.ndarray:
         """A run of tokens; a view of the file unless it crosses batches."""

@@ -32,7 +32,7 @@ def test_documents_come_back(spark, odd_docs, no_docs, vocabulary, scratch):
         for k in range(-(-r.n_tokens // 16)):
             ids, mask = file.sequence(k)
             held = stream[r.start + 16 * k : min(r.start + 16 * k + 16, r.start + r.n_tokens)]
-            assert len(ids) == 16 and mask.tolist() == [1] * len(held) + [0] * (16 - len(held))
+            assert len(ids) == 16 and mask.to_pylist() == [True] * len(held) + [False] * (16 - len(held))
             assert ids[: len(held)].tolist() == held.tolist() and not ids.flags.owndata
 
     write_sequences(no_docs, f"{scratch}/none", vocabulary)
