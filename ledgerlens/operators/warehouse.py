@@ -186,6 +186,14 @@ def apply_batches(stored: DataFrame, incoming: DataFrame, key: list[str], values
     return merged.select(*key, *[F.col(f"p.{c}").alias(c) for c in values])
 
 
+def merge_periods(stored: DataFrame, incoming: DataFrame) -> tuple[list[tuple[int, int]], DataFrame]:
+    """The periods that incoming facts hold, and the new rows of these periods; others are neither read nor shuffled."""
+    # One row per quarter reaches the driver.
+    periods = [(r.ano, r.trimestre) for r in incoming.select("ano", "trimestre").distinct().collect()]
+    touched = stored.select(*EXPENSE_COLUMNS).where(period_filter(periods))
+    return periods, apply_batches(touched, incoming, EXPENSE_KEY, ["razao_social", "valor_despesas"]).select(*EXPENSE_COLUMNS)
+
+
 class ExpenseLoad(NamedTuple):
     """What a load changes: the periods it touches, their new rows, and the rows it refuses."""
 
@@ -201,11 +209,7 @@ def expense_changes(batches: DataFrame, stored: DataFrame, operators: DataFrame,
     accepted = candidates.where(F.col("reason").isNull())
     quarantined = candidates.where(F.col("reason").isNotNull())
     _check_strict(quarantined, strict, "expenses")
-    # One row per quarter reaches the driver.
-    periods = [(r.ano, r.trimestre) for r in accepted.select("ano", "trimestre").distinct().collect()]
-    touched = stored.select(*EXPENSE_COLUMNS).where(period_filter(periods))
-    merged = apply_batches(touched, accepted, EXPENSE_KEY, ["razao_social", "valor_despesas"])
-    return ExpenseLoad(periods, merged.select(*EXPENSE_COLUMNS), quarantined)
+    return ExpenseLoad(*merge_periods(stored, accepted), quarantined)
 
 
 def load_expenses(batches: DataFrame, stored: DataFrame, operators: DataFrame,

@@ -6,6 +6,7 @@ once and read back, which both cuts lineage and gives the run its stage files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,10 +17,11 @@ from ..functions import csv_record, five_decimals, strip_spaces
 from ..operators import history, ledger, ledger_audit, validation, warehouse
 from ..operators.ranking import newest_periods
 from ..schemas import EXPENSE_COLUMNS, EXPENSE_SCHEMA, OPERATOR_SCHEMA, SUMMARY_SCHEMA
+from ..session import work_dir
 from ..sources import ingest
 from ..sources.registry_files import read_registry_files, registry_report, registry_rows
 from ..sources.stage_files import CONSOLIDATED_HEADER, SUMMARY_HEADER, publish_records, write_delimited
-from ..sources.table_store import PeriodTable, SnapshotTable
+from ..sources.table_store import SnapshotTable, is_complete, mark_complete, overwrite_partitions
 
 STAGE_OUTPUTS = ("consolidated", "valid", "rejects", "enriched", "unmatched", "summary")
 
@@ -177,10 +179,8 @@ def backfill_history(files: DataFrame, operators: DataFrame, stored: DataFrame,
     judged.where("reason is not null").write.parquet(f"{out_dir}/quarantine")
     # An operator has one registration, so each key occurs once.
     fresh = judged.where("reason is null").withColumn("batch_id", F.lit(0))
-    merged = warehouse.apply_batches(stored, fresh, warehouse.EXPENSE_KEY, ["razao_social", "valor_despesas"])
-    table = PeriodTable(spark, f"{out_dir}/facts", EXPENSE_SCHEMA, sort_within=["cnpj"])
-    table.replace(merged)
-    return table.read().select(*EXPENSE_COLUMNS)
+    update_facts(spark, f"{out_dir}/facts", stored, lambda facts: warehouse.merge_periods(facts, fresh))
+    return read_facts(spark, f"{out_dir}/facts")
 
 
 def etl_outputs_report(run: EtlRun) -> DataFrame:
@@ -196,8 +196,10 @@ def etl_outputs_report(run: EtlRun) -> DataFrame:
 
 @dataclass
 class WarehouseTables:
+    """The small tables as snapshots, and the folder of the fact table."""
+
     operators: SnapshotTable
-    expenses: PeriodTable
+    expenses: str
     summaries: SnapshotTable
     quarantine: SnapshotTable
 
@@ -205,25 +207,52 @@ class WarehouseTables:
 def warehouse_tables(spark: SparkSession, root: str) -> WarehouseTables:
     return WarehouseTables(
         SnapshotTable(spark, f"{root}/operadoras_cadop", OPERATOR_SCHEMA),
-        PeriodTable(spark, f"{root}/despesas_consolidadas", EXPENSE_SCHEMA, sort_within=["cnpj"]),
+        f"{root}/despesas_consolidadas",
         SnapshotTable(spark, f"{root}/despesas_agregadas", SUMMARY_SCHEMA),
         SnapshotTable(spark, f"{root}/quarantine"),
     )
 
 
-def load_facts(table: PeriodTable, batches: DataFrame, operators: DataFrame, seed: DataFrame | None = None,
-               version: int | None = None) -> DataFrame:
-    """Merge runs into the fact table, rewriting only the periods that they hold; the quarantined rows.
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The fact table in a folder; empty if there is none."""
+    if not is_complete(spark, path):
+        return spark.createDataFrame([], EXPENSE_SCHEMA).select(*EXPENSE_COLUMNS)
+    return spark.read.schema(EXPENSE_SCHEMA).parquet(path).select(*EXPENSE_COLUMNS)
+
 
-    ``seed`` is the stored table to start from while ``table`` has no version.
+def update_facts(spark: SparkSession, path: str, seed: DataFrame | None,
+                 merge: Callable[[DataFrame], tuple[list[tuple[int, int]], DataFrame]]) -> None:
+    """Change the fact table in a folder, which is partitioned by year and quarter.
+
+    ``merge`` takes the stored facts and gives the periods that change, with their new rows. Only
+    these are rewritten. ``seed`` has the facts to start from while there is no table. Merging
+    the same input again changes nothing, so a load that stopped half-way is simply repeated.
     """
-    if seed is not None and not [v for v in table.versions() if version is None or v < version]:
-        merged, quarantined = warehouse.load_expenses(batches, seed, operators, checkpoint=True)
-        table.replace(merged, version=version)
-        return quarantined
-    load = warehouse.expense_changes(batches, table.read(before=version), operators, checkpoint=True)
-    table.replace(load.changed, load.periods, version)
-    return load.quarantined
+    work_dir(spark)
+    if is_complete(spark, path):
+        _, rows = merge(read_facts(spark, path))
+        # The table can't be read while it is written.
+        overwrite_partitions(rows.checkpoint(), path, ["ano", "trimestre"], ["cnpj"])
+    else:
+        stored = read_facts(spark, path) if seed is None else seed.select(*EXPENSE_COLUMNS)
+        periods, changed = merge(stored)
+        untouched = stored.where(~warehouse.period_filter(periods))
+        overwrite_partitions(changed.unionByName(untouched), path, ["ano", "trimestre"], ["cnpj"])
+        mark_complete(spark, path)
+
+
+def load_facts(spark: SparkSession, path: str, batches: DataFrame, operators: DataFrame,
+               seed: DataFrame | None = None) -> DataFrame:
+    """Merge runs into the fact table, rewriting only the periods that they hold; the quarantined rows."""
+    refused = []
+
+    def merge(stored: DataFrame) -> tuple[list[tuple[int, int]], DataFrame]:
+        load = warehouse.expense_changes(batches, stored, operators, checkpoint=True)
+        refused.append(load.quarantined)
+        return load.periods, load.changed
+
+    update_facts(spark, path, seed, merge)
+    return refused[0]
 
 
 def _quarantine_rows(rows: DataFrame, table: str) -> DataFrame:
@@ -235,9 +264,9 @@ def warehouse_load(spark: SparkSession, root: str, registry: DataFrame, expense_
                    summary_batches: DataFrame, seed: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """Merge registry, consolidated and summary stage rows into the three tables, dimension first.
 
-    Each table gets a whole new snapshot or keeps its old one. ``seed`` gives the stored
-    tables (operators, expenses, summaries) used when ``root`` holds no snapshot yet.
-    A rerun after a stop merges the same input into the same snapshots.
+    Operators and summaries get a whole new snapshot or keep their old one; of the facts, the
+    quarters in the input are rewritten. ``seed`` gives the stored tables (operators, expenses,
+    summaries) used when ``root`` holds none yet. A rerun after a stop gives the same tables.
     """
     tables = warehouse_tables(spark, root)
 
@@ -251,7 +280,7 @@ def warehouse_load(spark: SparkSession, root: str, registry: DataFrame, expense_
     tables.operators.write(dim, sort_within=["cnpj"])
     operators = tables.operators.read()
 
-    fact_q = load_facts(tables.expenses, expense_batches, operators, seed_facts)
+    fact_q = load_facts(spark, tables.expenses, expense_batches, operators, seed_facts)
 
     sums, sum_q = warehouse.load_aggregates(summary_batches, current(tables.summaries, seed_sums), checkpoint=True)
     tables.summaries.write(sums, sort_within=["razao_social", "uf"])
@@ -259,4 +288,4 @@ def warehouse_load(spark: SparkSession, root: str, registry: DataFrame, expense_
     quarantined = (_quarantine_rows(dim_q, "operators").unionByName(_quarantine_rows(fact_q, "expenses"))
                    .unionByName(_quarantine_rows(sum_q, "summaries")))
     tables.quarantine.write(quarantined)
-    return tables.expenses.read().select(*EXPENSE_COLUMNS)
+    return read_facts(spark, tables.expenses)

@@ -276,9 +276,9 @@ def load_registry(spark: SparkSession, folder: str) -> DataFrame:
 def load_expenses(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     tables = jobs.warehouse_tables(spark, new_run_dir(spark, "warehouse"))
-    quarantined = jobs.load_facts(tables.expenses, t.expense_batches, t.stored_operators, seed=t.stored_expenses)
+    quarantined = jobs.load_facts(spark, tables.expenses, t.expense_batches, t.stored_operators, t.stored_expenses)
     tables.quarantine.write(jobs._quarantine_rows(quarantined, "expenses"))
-    return tables.expenses.read().select(*EXPENSE_COLUMNS)
+    return jobs.read_facts(spark, tables.expenses)
 
 
 def load_aggregates(spark: SparkSession, folder: str) -> DataFrame:

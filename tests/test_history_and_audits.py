@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import analytics, history, ledger, ledger_audit, warehouse
 from ledgerlens.plans import jobs
 from ledgerlens.sources import archives, delimited, ingest
-from ledgerlens.schemas import EXPENSE_SCHEMA
 from ledgerlens.sources.registry_files import read_registry_files, registry_report, registry_rows
 from ledgerlens.sources.stage_files import read_registry_file
-from ledgerlens.sources.table_store import PeriodTable
 
 FACTS = "cnpj string, razao_social string, trimestre int, ano int, valor_despesas decimal(18,5)"
 LINES = ("source_path string, line_no long, file_modified_at timestamp, data string, reg_ans string, "
@@ -176,21 +174,33 @@ def test_backlog_loads_into_the_facts_and_again_changes_nothing(spark, scratch):
 
 
 def test_a_load_rewrites_only_the_periods_that_it_holds(spark, scratch):
-    table = PeriodTable(spark, f"{scratch}/facts", EXPENSE_SCHEMA, sort_within=["cnpj"])
+    table = f"{scratch}/facts"
     operators = spark.createDataFrame([("1" * 14,)], "cnpj string")
     stored = _facts(spark, [("1" * 14, 2023, q, "5") for q in (1, 2, 3, 4)])
-    batches = spark.createDataFrame([(1, "1" * 14, "N", "4", "2023", "9"), (1, "1" * 14, "N", "1", "2024", "7")],
-                                    "batch_id long, cnpj string, razao_social string, trimestre string, ano string, valor_despesas string")
-    table.replace(stored)
-    before = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{scratch}/facts/data/load=1/**/*.parquet", recursive=True)}
-    for version in (2, 3):
-        jobs.load_facts(table, batches, operators)
-        got = {(r.ano, r.trimestre): int(r.valor_despesas) for r in table.read().collect()}
+    columns = "batch_id long, cnpj string, razao_social string, trimestre string, ano string, valor_despesas string"
+    jobs.load_facts(spark, table, spark.createDataFrame([], columns), operators, stored)
+
+    def files():
+        return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{table}/ano=*/trimestre=*/*.parquet")}
+
+    before = files()
+    batches = spark.createDataFrame([(1, "1" * 14, "N", "4", "2023", "9"), (1, "1" * 14, "N", "1", "2024", "7")], columns)
+    for _ in range(2):
+        jobs.load_facts(spark, table, batches, operators, stored)
+        got = {(r.ano, r.trimestre): int(r.valor_despesas) for r in jobs.read_facts(spark, table).collect()}
         assert got == {(2023, 1): 5, (2023, 2): 5, (2023, 3): 5, (2023, 4): 9, (2024, 1): 7}
-        folders = glob.glob(f"{scratch}/facts/data/load={version}/ano=*/trimestre=*")
-        assert sorted(f.split(f"load={version}/")[1] for f in folders) == ["ano=2023/trimestre=4", "ano=2024/trimestre=1"]
-    assert before == {p: os.stat(p).st_mtime_ns for p in before}
-    assert table.versions() == [1, 2, 3] and table.read(before=2).count() == 4
+    kept = {p for p in before if "trimestre=4" not in p}
+    assert len(kept) == 3 and {p: before[p] for p in kept} == {p: t for p, t in files().items() if p in kept}
+
+
+def test_a_stopped_first_load_starts_again_from_the_stored_facts(spark, scratch):
+    stored = _facts(spark, [("1" * 14, 2023, q, "5") for q in (1, 2)])
+    # One partition in place and no marker, as a job leaves them that stops while it commits.
+    stored.where("trimestre = 1").write.partitionBy("ano", "trimestre").parquet(f"{scratch}/facts")
+    os.remove(f"{scratch}/facts/_SUCCESS")
+    assert jobs.read_facts(spark, f"{scratch}/facts").count() == 0
+    jobs.update_facts(spark, f"{scratch}/facts", stored, lambda facts: ([], facts.limit(0)))
+    assert jobs.read_facts(spark, f"{scratch}/facts").count() == 2
 
 
 def test_published_file_is_read_back_alike(spark, scratch):

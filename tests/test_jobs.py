@@ -57,6 +57,6 @@ def test_warehouse_rerun_gives_the_same_tables(spark, data_root, scratch):
     second = jobs.warehouse_load(spark, root, registry, eb, sb, seed=(so, se, ss))
     assert sorted(second.collect(), key=repr) == first_rows
     tables = jobs.warehouse_tables(spark, root)
-    assert tables.expenses.versions() == [1, 2]
+    assert tables.operators.versions() == [1, 2]
     ops = [sorted(spark.read.parquet(f"{tables.operators.root}/v{v:06d}").collect(), key=repr) for v in (1, 2)]
     assert ops[0] == ops[1]
