@@ -44,10 +44,12 @@ def members(path: str, content: bytes, wanted: Callable[[str], bool] = lambda pa
             ) -> Iterator[tuple[str, int, Callable[[], bytes]]]:
     """``(path, length, read)`` of each wanted file member, once the whole archive has proved readable.
 
-    Raises one of ``UNREADABLE`` before the first member otherwise.
+    A name that repeats in the archive counts once, with the content of its last member. Raises
+    one of ``UNREADABLE`` before the first member otherwise.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        infos = [i for i in archive.infolist() if not i.is_dir()]
+        # Unpacking leaves the last of several members with one name.
+        infos = list({i.filename: i for i in archive.infolist() if not i.is_dir()}.values())
         held: dict[str, bytes] = {}
         if sum(i.file_size for i in infos) <= HELD_BYTES:
             held = {i.filename: archive.read(i) for i in infos}

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import io
 import os
+import warnings
 import zipfile
 from decimal import Decimal
 
@@ -162,6 +163,20 @@ def test_unreadable_archives_are_reported_and_stop_nothing(spark):
     assert ingest.ledger_ingest_files(files, [(2024, 2)]).count() == 1
 
 
+def test_a_member_name_that_repeats_counts_once_with_its_last_content(spark, scratch):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive, warnings.catch_warnings():
+        warnings.simplefilter("ignore")  # zipfile warns of the repeated name
+        for amount in (10, 25):
+            archive.writestr("a.csv", f"REG_ANS;DESCRICAO;VL_SALDO_FINAL\n1;{CLAIM};{amount}\n")
+    files = _files(spark, {"2024/1T2024/twice.zip": buffer.getvalue()})
+    assert [(r.path, r.content[-3:]) for r in archives.zip_scan(files).collect()] == [("2024/1T2024/twice/a.csv", b"25\n")]
+    assert ingest.file_manifest(files).count() == 1
+    operators = spark.createDataFrame([("a", "1", "Alfa")], "cnpj string, registro_operadora string, razao_social string")
+    facts = jobs.backfill_history(files, operators, _facts(spark, [("b", 2023, 1, "2")]), scratch)
+    assert {r.cnpj: int(r.valor_despesas) for r in facts.collect()} == {"a": 25, "b": 2}
+
+
 def test_backlog_loads_into_the_facts_and_again_changes_nothing(spark, scratch):
     files = _files(spark, {"2024/1T2024/a.csv": f"REG_ANS;DESCRICAO;VL_SALDO_FINAL\n 1 ;{CLAIM};10\n1;{CLAIM};-3\n9;{CLAIM};1\n".encode()})
     operators = spark.createDataFrame([("a", "1", " Alfa ")], "cnpj string, registro_operadora string, razao_social string")
