@@ -51,7 +51,7 @@ def expenses_as_registered(facts: DataFrame, history: DataFrame) -> DataFrame:
             .select(*EXPENSE_COLUMNS, "registro_operadora", "modalidade", "uf", "version"))
 
 
-def _exact_percent(part: Column, whole: Column) -> Column:
+def exact_percent(part: Column, whole: Column) -> Column:
     """``part / whole * 100`` with two places, half away from zero, by whole-number division."""
     hundredths = F.abs(part).cast("decimal(28,5)") * F.lit(10 ** 5).cast("decimal(6,0)")
     base = whole * F.lit(10 ** 5).cast("decimal(6,0)")
@@ -75,6 +75,35 @@ def rolling_year_expenses(facts: DataFrame) -> DataFrame:
     rows = facts.select(
         "cnpj", "ano", "trimestre", total(year).alias("valor_12m"), F.count("*").over(year).alias("quarters"),
         F.when(F.count("*").over(before) == 4, total(before)).alias("valor_12m_anterior"))
-    growth = _exact_percent(F.col("valor_12m") - F.col("valor_12m_anterior"), F.col("valor_12m_anterior"))
+    growth = exact_percent(F.col("valor_12m") - F.col("valor_12m_anterior"), F.col("valor_12m_anterior"))
     return rows.withColumn("crescimento_percentual",
                            F.when((F.col("quarters") == 4) & (F.col("valor_12m_anterior") != 0), growth))
+
+
+def missing_from_downloads(rows: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Operators that a registry download lacks, though an earlier and a later one hold them.
+
+    ``rows`` are registry rows and ``downloads`` the times of all usable files, both with
+    ``snapshot_at``. ``missing_operators`` counts the operators that the download lacks and
+    ``expected_operators`` those that it should hold.
+    """
+    numbered = downloads.select("snapshot_at").distinct().withColumn(
+        "number", F.row_number().over(Window.orderBy("snapshot_at")))  # one row per download
+    seen = (rows.select(digits_only("cnpj").alias("cnpj"), "snapshot_at").where(F.length("cnpj") == 14).distinct()
+            .join(F.broadcast(numbered), "snapshot_at"))
+    by_time = Window.partitionBy("cnpj").orderBy("number")
+    gaps = (seen.withColumns({"next_number": F.lead("number").over(by_time), "next_seen": F.lead("snapshot_at").over(by_time)})
+            .where("next_number > number + 1")
+            .select("cnpj", F.col("snapshot_at").alias("last_seen"), "next_seen",
+                    F.explode(F.sequence(F.col("number") + 1, F.col("next_number") - 1)).alias("number")))
+    missing = gaps.groupBy("number").agg(F.count("*").alias("missing_operators"))
+    # An operator is expected after its first download and before its last.
+    spans = seen.groupBy("cnpj").agg(F.min("number").alias("first"), F.max("number").alias("last")).where("last > first")
+    steps = spans.select(F.explode(F.array(F.struct((F.col("first") + 1).alias("number"), F.lit(1).alias("step")),
+                                           F.struct(F.col("last").alias("number"), F.lit(-1).alias("step")))).alias("s"))
+    changes = steps.groupBy("s.number").agg(F.sum("s.step").alias("step"))
+    expected = (numbered.join(changes, "number", "left")
+                .select("number", "snapshot_at", F.sum(F.coalesce("step", F.lit(0))).over(Window.orderBy("number"))
+                        .alias("expected_operators")))
+    return (gaps.join(F.broadcast(expected.join(missing, "number")), "number")
+            .select("cnpj", "snapshot_at", "last_seen", "next_seen", "missing_operators", "expected_operators"))

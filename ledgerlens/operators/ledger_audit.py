@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import AMOUNT_TYPE, is_claims_line, ledger_amount, ledger_amount_parsed, strip_ws
+from .history import exact_percent
 from .ledger import claims_filter, distinct_lines, eligible_lines, quarterly_totals, registration_key, with_path_period
 
 GROUP = ["reg_ans", "ano", "trimestre"]
+#: First digits of the accounts that hold premium revenue.
+PREMIUM_ACCOUNTS = "31"
 
 
 def statement_line_audit(lines: DataFrame) -> DataFrame:
@@ -45,14 +48,14 @@ def reconcile_facts(lines: DataFrame, operators: DataFrame, facts: DataFrame) ->
             .select(*key, "status", "valor_ledger", "valor_stored", change.alias("diferenca")))
 
 
-def claims_expense_restated(lines: DataFrame) -> DataFrame:
-    """Quarterly claims expense as the movement of top-level accounts, beside the sum of closing balances.
+def top_level_movement(lines: DataFrame) -> DataFrame:
+    """Per registration and quarter, the movement of top-level accounts beside the sum of closing balances.
 
-    Lines are added up per account first. An account is nested if a proper prefix of its code
+    Only accounts among these lines nest each other. Lines are added up per account first. An account is nested if a proper prefix of its code
     is itself an account of the group, found by an equi-join on all its prefixes.
     """
     opening, closing = ledger_amount_parsed("vl_saldo_inicial"), ledger_amount_parsed("vl_saldo_final")
-    picked = distinct_lines(eligible_lines(claims_filter(lines)).select(
+    picked = distinct_lines(eligible_lines(lines).select(
         "source_path", "line_no", "ano", "trimestre", F.coalesce(registration_key(), F.lit("")).alias("reg_ans"),
         F.coalesce(strip_ws("cd_conta_contabil"), F.lit("")).alias("code"),
         ledger_amount("vl_saldo_final").alias("saldo"), (closing - opening).alias("movimento")))
@@ -71,3 +74,23 @@ def claims_expense_restated(lines: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("nested"), F.col("lines")).otherwise(0)).alias("nested_lines"),
         F.sum(F.when(F.col("nested"), 0).otherwise(F.col("unreadable"))).alias("unreadable_lines"))
     return totals.withColumn("reg_ans", F.nullif("reg_ans", F.lit("")))
+
+
+def claims_expense_restated(lines: DataFrame) -> DataFrame:
+    """Quarterly claims expense as the movement of top-level accounts, beside the sum of closing balances."""
+    return top_level_movement(claims_filter(lines))
+
+
+def loss_ratio(lines: DataFrame) -> DataFrame:
+    """Claims expense in per cent of premium revenue, per registration and quarter.
+
+    Premium accounts are those whose code begins with ``PREMIUM_ACCOUNTS``. A side without any line
+    is NULL, as is the ratio then and when the revenue is not above 0.
+    """
+    def side(picked: DataFrame, name: str) -> DataFrame:
+        return top_level_movement(picked).where("reg_ans is not null").select(*GROUP, F.col("valor_movimento").alias(name))
+
+    premiums = lines.where(strip_ws("cd_conta_contabil").startswith(PREMIUM_ACCOUNTS))
+    both = side(claims_filter(lines), "eventos").join(side(premiums, "contraprestacoes"), GROUP, "full_outer")
+    ratio = exact_percent(F.col("eventos"), F.col("contraprestacoes"))
+    return both.withColumn("sinistralidade", F.when(F.col("contraprestacoes") > 0, ratio))

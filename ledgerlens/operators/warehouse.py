@@ -336,3 +336,22 @@ def expense_restatements(batches: DataFrame) -> DataFrame:
             .withColumn("previous_valor", F.lag("valor_despesas").over(w)))
     return prev.where(F.col("previous_batch_id").isNotNull() & (F.col("previous_valor") != F.col("valor_despesas"))) \
         .select("batch_id", "cnpj", "ano", "trimestre", "previous_batch_id", "previous_valor", "valor_despesas")
+
+
+def load_outliers(batches: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each loadable stage row beside the median of its operator's stored quarters within a year of it.
+
+    ``vizinhos`` counts these quarters, the row's own included; a missing quarter is a gap. Stored
+    rows are taken as they are, without the effect of earlier runs. Each key that arrives looks up
+    nine quarters, so a group holds nine rows whatever the length of the history.
+    """
+    quarter = 4 * F.col("ano") + F.col("trimestre")
+    rows = expense_gate(batches).select("batch_id", *EXPENSE_KEY, "valor_despesas", quarter.alias("quarter"))
+    wanted = rows.select("cnpj", "quarter").distinct().withColumn(
+        "near", F.explode(F.sequence(F.col("quarter") - 4, F.col("quarter") + 4)))
+    facts = stored.select("cnpj", quarter.alias("near"), F.col("valor_despesas").alias("valor"))
+    typical = wanted.join(facts, ["cnpj", "near"]).groupBy("cnpj", "quarter").agg(
+        F.count("*").alias("vizinhos"), F.median("valor").alias("valor_tipico"))
+    return (rows.join(typical, ["cnpj", "quarter"], "left")
+            .select("batch_id", *EXPENSE_KEY, "valor_despesas", F.coalesce("vizinhos", F.lit(0)).alias("vizinhos"), "valor_tipico",
+                    F.try_divide(F.col("valor_despesas").cast("double"), "valor_tipico").alias("razao")))

@@ -118,3 +118,13 @@ SELECT cnpj, razao_social, trimestre, ano, valor_despesas FROM stored_expenses W
 
 # Applying runs as they arrive gives the same fact table as loading them all at once.
 STREAM_EXPENSE_LOADS_SQL = LOAD_EXPENSES_SQL
+
+LOAD_OUTLIERS_SQL = f"""
+WITH g AS (SELECT *, row_number() OVER () AS n FROM ({_EXPENSE_GATE})),
+t AS (SELECT g.n, count(*) AS vizinhos, median(CAST(s.valor_despesas AS DOUBLE)) AS valor_tipico
+      FROM g JOIN stored_expenses s ON s.cnpj = g.cnpj AND abs(4 * s.ano + s.trimestre - 4 * g.ano - g.trimestre) <= 4
+      GROUP BY g.n)
+SELECT batch_id, cnpj, ano, trimestre, valor_despesas, coalesce(vizinhos, 0) AS vizinhos, valor_tipico,
+       CAST(valor_despesas AS DOUBLE) / nullif(valor_tipico, 0) AS razao
+FROM g LEFT JOIN t ON t.n = g.n
+"""

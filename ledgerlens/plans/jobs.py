@@ -155,30 +155,44 @@ def registry_history_job(files: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/history")
 
 
+def backlog_totals(statements: DataFrame, operators: DataFrame) -> DataFrame:
+    """Claims totals per registration and quarter with their operator; ``motivo`` lists why a total can't be a fact."""
+    totals = (ledger.claims_filter(statements)
+              .groupBy(ledger.registration_key().alias("reg_ans"), "ano", "trimestre")
+              .agg(F.sum("vl_saldo_final").alias("total")))
+    named = (totals.join(ledger_audit.operators_by_registration(operators), "reg_ans", "left")
+             .withColumn("razao_social", strip_spaces("razao_social"))
+             .withColumn("valor_despesas", F.col("total").try_cast(EXPENSE_SCHEMA["valor_despesas"].dataType)))
+    # One of these at most, as only a single operator has a name to look at.
+    unnamed = (F.when(F.col("reg_ans").isNull(), "REGISTRO_VAZIO").when(F.col("operators").isNull(), "OPERADORA_AUSENTE")
+               .when(F.col("operators") > 1, "OPERADORA_AMBIGUA")
+               .when(F.coalesce("razao_social", F.lit("")) == "", "RAZAO_SOCIAL_VAZIA"))
+    reasons = F.concat_ws(";", unnamed, F.when(F.col("total") <= 0, "VALOR_NAO_POSITIVO"),
+                          F.when(F.col("valor_despesas").isNull(), "VALOR_EXCESSIVO"),
+                          F.when(~F.col("ano").between(2000, 2100), "ANO_INVALIDO"))
+    return named.withColumn("motivo", F.nullif(reasons, F.lit("")))
+
+
+def backlog_quarantine(files: DataFrame, operators: DataFrame) -> DataFrame:
+    """The totals that ``backfill_history`` refuses, with every reason and the amount."""
+    refused = backlog_totals(ingest.ledger_ingest_files(files), operators).where("motivo is not null")
+    return refused.select("reg_ans", "ano", "trimestre", F.col("total").alias("valor_despesas"), "motivo")
+
+
 def backfill_history(files: DataFrame, operators: DataFrame, stored: DataFrame, out_dir: str) -> DataFrame:
     """Load every landed statement file into the expense facts: the merged table, one row per key.
 
-    Totals that can't be facts are quarantined with a reason. A rerun reads the same files
+    Totals that can't be facts are quarantined with their reasons. A rerun reads the same files
     into the same totals, so it changes nothing.
     """
     spark = files.sparkSession
     landed = ingest.ingest_to(files, f"{out_dir}/landed")
     landed.report.coalesce(1).write.parquet(f"{out_dir}/report")
-    totals = (ledger.claims_filter(landed.statements)
-              .groupBy(ledger.registration_key().alias("reg_ans"), "ano", "trimestre")
-              .agg(F.sum("vl_saldo_final").alias("total")))
-    named = (totals.join(ledger_audit.operators_by_registration(operators), "reg_ans", "left")
-             .withColumn("razao_social", strip_spaces("razao_social"))
-             .withColumn("valor_despesas", F.col("total").try_cast(EXPENSE_SCHEMA["valor_despesas"].dataType)))
-    reason = (F.when(F.col("reg_ans").isNull(), "blank_registration").when(F.col("operators").isNull(), "unknown_registration")
-              .when(F.col("operators") > 1, "ambiguous_registration").when(F.coalesce("razao_social", F.lit("")) == "", "blank_name")
-              .when(F.col("total") <= 0, "not_positive").when(F.col("valor_despesas").isNull(), "too_large")
-              .when(~F.col("ano").between(2000, 2100), "ano_range"))
-    named.withColumn("reason", reason).write.parquet(f"{out_dir}/totals")
+    backlog_totals(landed.statements, operators).write.parquet(f"{out_dir}/totals")
     judged = spark.read.parquet(f"{out_dir}/totals")
-    judged.where("reason is not null").write.parquet(f"{out_dir}/quarantine")
+    judged.where("motivo is not null").write.parquet(f"{out_dir}/quarantine")
     # An operator has one registration, so each key occurs once.
-    fresh = judged.where("reason is null").withColumn("batch_id", F.lit(0))
+    fresh = judged.where("motivo is null").withColumn("batch_id", F.lit(0))
     update_facts(spark, f"{out_dir}/facts", stored, lambda facts: warehouse.merge_periods(facts, fresh))
     return read_facts(spark, f"{out_dir}/facts")
 

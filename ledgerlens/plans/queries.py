@@ -17,7 +17,7 @@ from ..schemas import EXPENSE_COLUMNS, EXPENSE_SCHEMA, OPERATOR_COLUMNS
 from ..session import new_run_dir
 from ..sources import archives, delimited, ingest, workbooks
 from ..sources.html_links import listing_links as _listing_links
-from ..sources.registry_files import read_registry_files, registry_report, registry_rows
+from ..sources.registry_files import download_times, read_registry_files, registry_report, registry_rows
 from ..sources.stage_files import numbered_lines, single_part_file
 from ..sources.table_store import store_partitioned
 from ..sources.tables import Tables, table_path
@@ -459,3 +459,28 @@ def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
 def publish_consolidated(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the published file of claims totals for the latest quarters."""
     return jobs.publish_consolidated(consolidate_quarters(spark, folder), new_run_dir(spark, "publish"))
+
+
+def backfill_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of the backlog that can't be loaded, with their reasons and amounts."""
+    t = _t(spark, folder)
+    return jobs.backlog_quarantine(t.landed_files, t.stored_operators)
+
+
+def loss_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims expense in per cent of premium revenue, per registration and quarter."""
+    return ledger_audit.loss_ratio(_t(spark, folder).ledger_lines)
+
+
+def load_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every amount about to be loaded beside the operator's usual one, to find misread amounts."""
+    t = _t(spark, folder)
+    return warehouse.load_outliers(t.expense_batches, t.stored_expenses)
+
+
+def registry_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Operators that are missing from a download between two that hold them, which tells a bad download."""
+    path = new_run_dir(spark, "registry") + "/raw"
+    read_registry_files(_t(spark, folder).registry_downloads).write.parquet(path)
+    raw = spark.read.parquet(path)
+    return history.missing_from_downloads(registry_rows(raw), download_times(raw))

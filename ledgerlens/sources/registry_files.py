@@ -52,6 +52,11 @@ def registry_rows(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("status").isNull()).drop("status", "missing")
 
 
+def download_times(raw: DataFrame) -> DataFrame:
+    """``snapshot_at`` of every file that was read, even if it holds no rows."""
+    return raw.where("status = 'read'").select("snapshot_at")
+
+
 def registry_report(raw: DataFrame) -> DataFrame:
     """``path, status, missing`` of every file: read, or refused for lack of columns."""
     return raw.where(F.col("status").isNotNull()).select("path", "status", "missing")

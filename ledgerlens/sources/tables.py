@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "ledger_lines", "ledger_files", "operator_registry", "listing_pages", "stored_operators",
     "stored_expenses", "stored_summaries", "expense_batches", "summary_batches", "landed_files", "registry_files",
+    "registry_downloads",
 )
 
 

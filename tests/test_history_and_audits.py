@@ -185,7 +185,7 @@ def test_backlog_loads_into_the_facts_and_again_changes_nothing(spark, scratch):
     twice = jobs.backfill_history(files, operators, once, f"{scratch}/2")
     expected = [("a", "Alfa", 1, 2024, Decimal("7.00000")), ("a", "N", 1, 2023, Decimal("2.00000"))]
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == expected
-    assert [r.reason for r in spark.read.parquet(f"{scratch}/1/quarantine").collect()] == ["unknown_registration"]
+    assert [r.motivo for r in spark.read.parquet(f"{scratch}/1/quarantine").collect()] == ["OPERADORA_AUSENTE"]
 
 
 def test_a_load_rewrites_only_the_periods_that_it_holds(spark, scratch):
