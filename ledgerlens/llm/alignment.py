@@ -35,6 +35,8 @@ from .token_counts import printable_bytes, share_file
 BYTES_TOGETHER = 1 << 20
 #: Words that are encoded as one text.
 _JOINED = 1_000
+#: Links that are counted or looked up together.
+LINKS_TOGETHER = 500_000
 _SPACE = "▁"
 # White space as vocabularies see it, which is without Python's information separators.
 _WHITE, _INK, _BREAK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]", r"[^\S \x1c-\x1f]"
@@ -193,13 +195,22 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, k
                                   "links array<long>, groups string")
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with some hundred thousand links at a time unless a single document has more."""
+    for batch in batches:
+        reached = np.cumsum(pc.list_value_length(batch.column("links")).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(reached // LINKS_TOGETHER)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+            yield batch.slice(start, end - start)
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """``pair, n, best`` for each linked pair of tokens: its links in all documents, and whether no other
     token is linked to the pair's second one more often."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
+        for batch in _small(batches):
             found = pa.table({"pair": pc.list_flatten(batch.column(0))})
             found = found.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "n"])
             if total is not None:
@@ -234,11 +245,11 @@ def support_links(aligned: DataFrame) -> DataFrame:
     others = [field for field in stored.schema if field.name != "links"]
 
     def support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("links")
-            found = pa.table({"row": pc.list_parent_indices(lists), "pair": pc.list_flatten(lists)}).join(
+        for batch in _small(batches):
+            lists, most = batch.column("links"), len(batch)
+            rows = np.repeat(np.arange(most), pc.list_value_length(lists).to_numpy())
+            found = pa.table({"row": rows, "pair": pc.list_flatten(lists)}).join(
                 counts.value, "pair", join_type="inner", use_threads=False)
-            rows, most = found["row"].to_numpy(), len(batch)
             sums = pa.table({"row": found["row"], "n": found["n"], "best": found["best"].cast(pa.int64())}).group_by(
                 "row", use_threads=False).aggregate([("n", "sum"), ("best", "sum")])
             columns = {name: np.zeros(most, np.int64) for name in ("n_best", "count_sum")}

@@ -15,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,47 +81,64 @@ def cluster_directions(rows: np.ndarray, most: int, rounds: int = 10) -> np.ndar
     return centres
 
 
-def _language_centroids(rows: np.ndarray, languages: np.ndarray, clusters: int) -> tuple[list[str], np.ndarray]:
-    names, vectors = [], [np.zeros((0, BUCKETS), np.float32)]
-    for language in np.unique(languages):
-        centres = cluster_directions(rows[languages == language], clusters)
-        names += [str(language)] * len(centres)
-        vectors.append(centres)
-    return names, np.vstack(vectors).astype(np.float32)
-
-
-def fit_centroids(texts: list[tuple[np.ndarray, np.ndarray]], languages: np.ndarray, clusters: int = 4,
-                  tolerance: float = 0.8) -> Centroids:
+class _Sample:
+    """The n-gram counts of learning texts, kept sparse; a matrix is made for one language at a time."""
+
+    def __init__(self, counts: pa.Table):
+        self.languages = counts["language"].to_numpy()
+        buckets, values = (counts[c].combine_chunks() for c in ("buckets", "counts"))
+        self.offsets = buckets.offsets.to_numpy()
+        self.buckets, self.values = buckets.values.to_numpy(), values.values.to_numpy()
+        self.sizes = np.diff(self.offsets)
+        held = np.bincount(self.buckets, minlength=BUCKETS)
+        self.weights = np.log((1 + len(counts)) / (1 + held)).astype(np.float32) + np.float32(0.1)
+
+    def rows(self, chosen: np.ndarray) -> np.ndarray:
+        """Weighted vectors of length one of the chosen texts."""
+        dense = np.zeros((len(chosen), BUCKETS), dtype=np.float32)
+        for row, text in zip(dense, chosen, strict=True):
+            part = slice(self.offsets[text], self.offsets[text + 1])
+            row[self.buckets[part]] = self.values[part]
+        dense *= self.weights
+        return _normalised(dense)
+
+    def by_language(self, chosen: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+        for language in np.unique(self.languages[chosen]):
+            yield str(language), chosen[self.languages[chosen] == language]
+
+    def centroids(self, chosen: np.ndarray, clusters: int) -> tuple[list[str], np.ndarray]:
+        names, vectors = [], [np.zeros((0, BUCKETS), np.float32)]
+        for language, texts in self.by_language(chosen):
+            vectors.append(cluster_directions(self.rows(texts), clusters))
+            names += [language] * len(vectors[-1])
+        return names, np.vstack(vectors).astype(np.float32)
+
+
+def fit_centroids(counts: pa.Table, clusters: int = 4, tolerance: float = 0.8) -> Centroids:
     """Fit centroids, and the least cosines by length, a text's length being its number of different n-grams.
 
-    Each text is given by the buckets of its n-grams and their dampened counts.
-
-    A text is accepted above ``tolerance`` times the cosine that 99 % of the texts of similar
-    length reach with centroids of other texts: those that a text has shaped are too near to it.
+    ``counts`` has each text's ``language``, the ``buckets`` of its n-grams and their dampened
+    ``counts``. A text is accepted above ``tolerance`` times the cosine that 99 % of the texts of
+    similar length reach with centroids of other texts: those that a text has shaped are too near to it.
     """
-    if not len(texts):
+    if not len(counts):
         nothing = np.zeros(1, np.float32)
         return Centroids([], np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), nothing, nothing)
-    rows = np.zeros((len(texts), BUCKETS), dtype=np.float32)  # the one large array, changed in place
-    for row, (buckets, counts) in zip(rows, texts, strict=True):
-        row[buckets] = counts
-    sizes = np.count_nonzero(rows, axis=1)
-    weights = np.log((1 + len(texts)) / (1 + np.count_nonzero(rows, axis=0))).astype(np.float32) + np.float32(0.1)
-    rows *= weights
-    _normalised(rows)
-
-    half = np.zeros(len(texts), dtype=bool)
-    for language in np.unique(languages):
-        half[np.flatnonzero(languages == language)[1::2]] = True
-    reached = np.zeros(len(texts))
+    sample = _Sample(counts)
+    every = np.arange(len(counts))
+    half = np.zeros(len(counts), dtype=bool)
+    for _, texts in sample.by_language(every):
+        half[texts[1::2]] = True
+    reached = np.zeros(len(counts))
     for shaping in (half, ~half):
-        _, others = _language_centroids(rows[shaping], languages[shaping], clusters)
-        reached[~shaping] = (rows[~shaping] @ others.T).max(axis=1, initial=0)
-    bands = np.array_split(np.argsort(sizes, kind="stable"), max(len(texts) // BAND_TEXTS, 1))
-    lengths = np.array([0, *(sizes[band[0]] for band in bands[1:])])
+        _, others = sample.centroids(every[shaping], clusters)
+        for _, texts in sample.by_language(every[~shaping]):
+            reached[texts] = (sample.rows(texts) @ others.T).max(axis=1, initial=0)
+    bands = np.array_split(np.argsort(sample.sizes, kind="stable"), max(len(counts) // BAND_TEXTS, 1))
+    lengths = np.array([0, *(sample.sizes[band[0]] for band in bands[1:])])
     least = np.array([tolerance * np.quantile(reached[band], 0.01) for band in bands])
-    names, vectors = _language_centroids(rows, languages, clusters)
-    return Centroids(names, weights, vectors, lengths, least)
+    names, vectors = sample.centroids(every, clusters)
+    return Centroids(names, sample.weights, vectors, lengths, least)
 
 
 def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int = 1_000, key: str = "doc_id",
@@ -149,12 +167,10 @@ def learn_languages(docs: DataFrame, learn: Column | None = None, sample: int =
                                 "buckets": buckets, "counts": [c[b] for c, b in zip(counts, buckets, strict=True)]})
 
     # Sorted, so that the result doesn't depend on how the table is cut into files.
-    fitted = (taught.where(F.col("text") != "")
-              .mapInPandas(extract, "language string, digest long, buckets array<int>, counts array<float>")
-              .toPandas().sort_values(["language", "digest"]))
-    model = fit_centroids(list(zip(fitted["buckets"], fitted["counts"], strict=True)), fitted["language"].to_numpy())
-    del fitted
-    shared = spark.sparkContext.broadcast(model)
+    counts = (taught.where(F.col("text") != "")
+              .mapInPandas(extract, "language string, digest long, buckets array<int>, counts array<float>").toArrow())
+    shared = spark.sparkContext.broadcast(fit_centroids(counts.sort_by([("language", "ascending"), ("digest", "ascending")])))
+    del counts
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
