@@ -22,7 +22,7 @@ def _period(ano: str = "ano", tri: str = "trimestre") -> Column:
     return F.struct(F.col(ano).alias("ano"), F.col(tri).alias("trimestre"))
 
 
-def _pct_change(new: Column, old: Column) -> Column:
+def percent_change(new: Column, old: Column) -> Column:
     """(new - old) / old * 100, exact decimal arithmetic, rounded half up to 2 places."""
     return F.round(F.try_divide((new - old) * F.lit(100), old), 2).cast("double")
 
@@ -41,7 +41,7 @@ def growth_top5(facts: DataFrame, k: int = 5) -> DataFrame:
     last = (facts.where(last_period)
             .select("cnpj", "razao_social", F.col("valor_despesas").alias("valor_final")))
     growth = (first.join(last, "cnpj")
-              .withColumn("crescimento_percentual", _pct_change(F.col("valor_final"), F.col("valor_inicial"))))
+              .withColumn("crescimento_percentual", percent_change(F.col("valor_final"), F.col("valor_inicial"))))
     ranked = top_k(growth, [F.desc("crescimento_percentual"), F.asc("cnpj")], k)
     return ranked.select(
         "rank", "cnpj", "razao_social",
@@ -215,7 +215,7 @@ def operator_growth_all(facts: DataFrame) -> DataFrame:
         F.col("l.ano").alias("ano_final"), F.col("l.trimestre").alias("trimestre_final"),
         F.col("f.valor_despesas").cast("double").alias("valor_inicial"),
         F.col("l.valor_despesas").cast("double").alias("valor_final"),
-        F.when(F.col("periods") > 1, _pct_change(F.col("l.valor_despesas"), F.col("f.valor_despesas")))
+        F.when(F.col("periods") > 1, percent_change(F.col("l.valor_despesas"), F.col("f.valor_despesas")))
         .alias("crescimento_percentual"),
         F.col("periods").cast("long").alias("periods"),
     )
@@ -234,7 +234,7 @@ def period_over_period(facts: DataFrame) -> DataFrame:
         "cnpj", "ano", "trimestre",
         F.col("valor_despesas").cast("double").alias("valor_despesas"),
         F.col("_prev").cast("double").alias("prev_valor"),
-        _pct_change(F.col("valor_despesas"), F.col("_prev")).alias("change_pct"),
+        percent_change(F.col("valor_despesas"), F.col("_prev")).alias("change_pct"),
     )
 
 

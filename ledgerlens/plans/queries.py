@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, catalog, history, ledger, ledger_audit, registry, validation, warehouse
+from ..operators import analytics, catalog, history, ledger, ledger_audit, registry, repair, run_answers, validation, warehouse
 from ..operators.ranking import latest_periods as _latest_periods
 from ..schemas import EXPENSE_COLUMNS, EXPENSE_SCHEMA, OPERATOR_COLUMNS
 from ..session import new_run_dir
@@ -484,3 +484,15 @@ def registry_gaps(spark: SparkSession, folder: str) -> DataFrame:
     read_registry_files(_t(spark, folder).registry_downloads).write.parquet(path)
     raw = spark.read.parquet(path)
     return history.missing_from_downloads(registry_rows(raw), download_times(raw))
+
+
+def reject_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The right CNPJ for rows that were rejected over a bad one, so that their amounts can be loaded."""
+    t = _t(spark, folder)
+    return repair.propose_numbers(t.expense_batches, t.operator_registry)
+
+
+def answers_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytical answers after each past run, to explain why a published one changed."""
+    t = _t(spark, folder)
+    return run_answers.answers_by_run(t.expense_batches, t.stored_expenses, t.stored_operators, t.summary_batches, t.stored_summaries)
