@@ -126,6 +126,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sa
     columns = measures()
     taught = (text_statistics(labelled_documents(docs, known, sample, key)).where(~failed)
               .select("label", *(c.alias(name) for name, c in columns.items())).toPandas())
+    # Sorted, so that the rules don't depend on how the table is cut into files.
+    taught = taught.sort_values(list(taught.columns), ignore_index=True)
     rules = learn_rules(taught, taught["label"].to_numpy() == 0, list(columns))
     return (text_statistics(docs).withColumn("base_failed", failed).withColumn("rule", rules_expression(rules))
             .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)))

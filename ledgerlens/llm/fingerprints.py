@@ -21,6 +21,8 @@ RUN = 16
 WINDOW = 32
 #: Documents that one task compares with their neighbours.
 ROWS_PER_TASK = 20_000
+#: Stands for a missing key, so that it comes after all others.
+_NO_KEY = -(2 ** 63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,15 +88,16 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     A NULL text counts as empty and has an empty fingerprint; a text shorter than a run has one
     hash. A single document is its own next. Rows that repeat a key follow each other in order
-    of their text; an empty table gives an empty result. Other columns are ignored. Keys are
-    whole numbers.
+    of their text, and so do rows with a NULL key, which come after the lowest key; an empty
+    table gives an empty result. Other columns are ignored. Keys are whole numbers above -2^63.
 
     Documents are cut into ranges of keys. The first document of each range also goes to the
     end of the range before it, so each text is shuffled once and read in order.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY)).alias("key"),
+                       F.coalesce(F.col(text), F.lit("")).alias("text"))
     n, top = rows.agg(F.count("*"), F.max("key")).first()
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n // ROWS_PER_TASK)
     cuts = rows.agg(F.percentile_approx("key", [k / ranges for k in range(1, ranges)] or [1.0], 100 * ranges)).first()[0]
@@ -109,7 +112,7 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
                           for r, e in zip(own, is_end, strict=True)])
 
     placed = (rows.withColumn("place", F.explode(places("key"))).select("key", "text", "place.*")
-              .repartition(ranges, "range").sortWithinPartitions("range", "is_next", F.desc("key"), "text"))
+              .repartitionById(len(ends), "range").sortWithinPartitions("range", "is_next", F.desc("key"), "text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None  # the last document, which waits for the next one
@@ -134,4 +137,4 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     return placed.mapInPandas(compare, "key long, n_chars long, edited_sha256 string, fingerprint string, "
                                        "edited_fingerprint string, near_edited double, near_next double"
-                              ).withColumnRenamed("key", key)
+                              ).withColumn("key", F.nullif("key", F.lit(_NO_KEY))).withColumnRenamed("key", key)

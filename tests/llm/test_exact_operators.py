@@ -174,3 +174,13 @@ def test_edited_copies_follow_the_next_lower_key(spark, odd_docs, no_docs):
     assert compare_with_edits(odd_docs).count() == 10
     assert compare_with_edits(docs.limit(1)).first().near_next == 1.0
     assert compare_with_edits(no_docs).count() == 0
+
+
+def test_fingerprints_of_documents_without_a_key(spark):
+    texts = {None: "a text whose key is missing " * 3, 7: "the highest key of all " * 4, 2: "the lowest key that is known " * 5}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in compare_with_edits(docs).collect()}
+    for k, after in ((7, 2), (2, None), (None, 7)):  # a missing key comes last
+        half = len(texts[k]) // 2
+        edited = texts[k][:len(texts[k]) - half] + texts[after][:half]
+        assert got[k].edited_sha256 == sha256(edited.encode()).hexdigest()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -168,6 +169,14 @@ def test_rules_cover_bad_documents_only(corpus, odd_docs, no_docs):
     assert judge_quality(no_docs, labels).count() == 0
 
 
+def test_rules_do_not_depend_on_partitions(corpus):
+    labels = corpus.select("doc_id", "quality")
+    one, many = (judge_quality(corpus.repartition(n), labels).select("doc_id", "rule", "kept") for n in (1, 7))
+    plans = [frame._jdf.queryExecution().optimizedPlan().toString() for frame in (one, many)]
+    thresholds = [re.findall(r"(?:<=|>) (\d+\.\d+)", plan) for plan in plans]
+    assert thresholds[0] and thresholds[0] == thresholds[1]
+
+
 def test_rules_are_not_learned_from_noise():
     rng = np.random.default_rng(5)
     rows = pd.DataFrame({"a": rng.random(600), "b": rng.random(600)})
