@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import is_data_file, ledger_amount, path_quarter, path_year
-from ..functions.headers import SEPARATORS
 from ..schemas import STATEMENT_SCHEMA
 from ..session import ship_package
 from .delimited import batched, settle
@@ -37,11 +36,16 @@ _BOM = b"\xef\xbb\xbf"
 _LAYOUT = "path string, chunk long, start long, end long, inside boolean, open boolean, encoding string, separator string, places array<int>"
 
 
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path as Spark writes it, and the place there."""
+    return FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+
+
 class StoredFile:
     """Ranges of one file, by any file system that pyarrow knows."""
 
     def __init__(self, path: str):
-        files, place = FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+        files, place = file_system(path)
         self.file = files.open_input_file(place)
         self.size = self.file.size()
 
@@ -72,20 +76,14 @@ def ends_inside(data: bytes, separator: str, inside: bool) -> bool:
 
     A quote opens a field only at its start; within one, a doubled quote is text.
     """
-    opening, place = re.compile(rb'(?:\A|[\r\n%b])"' % re.escape(separator.encode())), 0
-    while True:
-        if inside:
-            place = data.find(b'"', place)
-            while place >= 0 and data[place + 1 : place + 2] == b'"':
-                place = data.find(b'"', place + 2)
-            if place < 0:
-                return True
+    before, place = b"\r\n" + separator.encode(), 0
+    while (place := data.find(b'"', place)) >= 0:
+        if inside and data[place + 1 : place + 2] == b'"':
             place += 1
-        elif found := opening.search(data, place):
-            place = found.end()
-        else:
-            return False
-        inside = not inside
+        elif inside or not place or data[place - 1] in before:
+            inside = not inside
+        place += 1
+    return inside
 
 
 class Chunk(NamedTuple):
@@ -126,7 +124,7 @@ class Chunk(NamedTuple):
 
 
 def _report(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    """Bounds of each chunk, whether it is UTF-8, its ends by separator, and of a first chunk the file's layouts."""
+    """Bounds of each chunk, whether it is UTF-8, and the file's layout by encoding with the chunk's ends by it."""
     for batch in batches:
         for path, chunk in zip(batch["path"], batch["chunk"], strict=True):
             file = StoredFile(path)
@@ -137,31 +135,32 @@ def _report(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame
                 valid = True
             except UnicodeDecodeError:
                 valid = False
-            layouts = []
-            if not chunk:
-                head = file.read(0, file.line_start(_BLOCK))
-                for encoding, text in (("UTF-8", head.decode(errors="replace")), ("ISO-8859-1", head.decode("latin-1"))):
-                    if layout := settle(text):
-                        layouts.append((encoding, layout[0], [layout[2][role] for role in ("reg", "desc", "val")]))
-            ends = [[ends_inside(data, s, inside) if data else inside for inside in (False, True)] for s in SEPARATORS]
+            layouts, ends = [], {}
+            head = file.read(0, file.line_start(_BLOCK))
+            for encoding, text in (("UTF-8", head.decode(errors="replace")), ("ISO-8859-1", head.decode("latin-1"))):
+                if layout := settle(text):
+                    separator, _, places = layout
+                    if separator not in ends:
+                        ends[separator] = [ends_inside(data, separator, inside) for inside in (False, True)]
+                    layouts.append((encoding, separator, [places[role] for role in ("reg", "desc", "val")], ends[separator]))
             yield pd.DataFrame({"path": [path], "chunk": [chunk], "start": [start], "end": [end], "valid": [valid],
-                                "ends": [ends], "layouts": [layouts]})
+                                "layouts": [layouts]})
 
 
 def _settle_chunks(chunks: pd.DataFrame) -> pd.DataFrame:
     """How each chunk of one file begins; nothing for a file without the three columns."""
     chunks = chunks.sort_values("chunk")
     encoding = "UTF-8" if chunks["valid"].all() else "ISO-8859-1"
-    layout = next((row for row in chunks["layouts"].iloc[0] if row["encoding"] == encoding), None)
-    if layout is None:
+    layouts = [row for found in chunks["layouts"] for row in found if row["encoding"] == encoding]
+    if not layouts:
         return pd.DataFrame(columns=list(Chunk._fields))
-    kind, inside, states = SEPARATORS.index(layout["separator"]), False, []
-    for ends in chunks["ends"]:
-        states.append((inside, bool(ends[kind][int(inside)])))
+    inside, states = False, []
+    for layout in layouts:
+        states.append((inside, bool(layout["ends"][int(inside)])))
         inside = states[-1][1]
     settled = chunks[["path", "chunk", "start", "end"]].assign(
-        inside=[s[0] for s in states], open=[s[1] for s in states], encoding=encoding, separator=layout["separator"])
-    settled["places"] = [list(layout["places"])] * len(settled)
+        inside=[s[0] for s in states], open=[s[1] for s in states], encoding=encoding, separator=layouts[0]["separator"])
+    settled["places"] = [list(layouts[0]["places"])] * len(settled)
     return settled[settled["start"] < settled["end"]]
 
 
@@ -178,8 +177,8 @@ def read_folder(spark: SparkSession, folder: str, chunk: int = CHUNK) -> DataFra
     pieces = files.select("path", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / chunk))).alias("chunk"))
     reports = pieces.repartition(tasks, "path", "chunk").mapInPandas(
         lambda batches: _report(batches, chunk),
-        "path string, chunk long, start long, end long, valid boolean, ends array<array<boolean>>, "
-        "layouts array<struct<encoding:string,separator:string,places:array<int>>>")
+        "path string, chunk long, start long, end long, valid boolean, "
+        "layouts array<struct<encoding:string,separator:string,places:array<int>,ends:array<boolean>>>")
     settled = reports.groupBy("path").applyInPandas(_settle_chunks, _LAYOUT)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import csv
 import io
 import random
+import timeit
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.functions import csv_record
 from ledgerlens.sources.large_files import ends_inside, read_folder
 
 HEADER = "DATA;REG_ANS;DESCRIÇÃO;VL_SALDO_FINAL\n"
@@ -58,3 +61,22 @@ def test_how_lines_end():
     assert ends_inside(b'a;"b\n', ";", False) and not ends_inside(b'a;"b\n', ",", False)
     assert ends_inside(b'x "" y\n', ";", True) and not ends_inside(b'x";y\n', ";", True)
     assert not ends_inside(b'5" pipe;"a""";b "c"\n', ";", False)
+
+
+def test_text_without_quotes_is_looked_through_as_fast_as_bytes_are_counted():
+    data = b"2024-03-01;100268;41131;Despesas com eventos;20925,48;31137,76\n" * 100_000
+    plain = min(timeit.repeat(lambda: data.count(b'"'), number=1, repeat=5))
+    assert min(timeit.repeat(lambda: ends_inside(data, ";", False), number=1, repeat=5)) < 30 * plain
+
+
+@pytest.mark.parametrize("separator", [";", "|"])
+def test_records_are_written_as_the_csv_writer_does(spark, separator):
+    rng = random.Random(5)
+    rows = [tuple("".join(rng.choices([*PARTS, ""], k=rng.randrange(3))) or None for _ in range(3)) for _ in range(300)]
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    got = spark.createDataFrame(rows, "i int, a string, b string, c string").select(
+        "i", csv_record(F.col("a"), F.col("b"), F.col("c"), separator=separator).alias("line")).collect()
+    for i, line in got:
+        quoted = [f'"{v.replace(chr(34), chr(34) * 2)}"' if set(v) & {separator, '"', "\r", "\n"} else v
+                  for v in (value or "" for value in rows[i][1:])]
+        assert line == separator.join(quoted)
