@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,18 @@ from .word_ids import shared_encoder
 
 #: Tokens that are packed together, which bounds a task's memory and the share of padding.
 GROUP_TOKENS = 1_000_000
-#: Documents that are encoded together.
-_TOGETHER = 2_000
+#: Bytes of text that are encoded together, unless one text is longer, which bounds the memory that encoding takes.
+TEXT_BYTES = 1_500_000
+
+
+def by_size(batch: pa.RecordBatch, limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in parts that begin within ``limit`` bytes of text (second column)."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+    part = (sizes.cumsum() - sizes) // limit
+    cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(batch)]
+    for first, end in zip(cuts, cuts[1:]):
+        if first < end:
+            yield batch.slice(first, end - first)
 
 
 def place(lengths: list[int], capacity: int, attention: float) -> tuple[list[tuple[int, int, int, int, int]], int]:
@@ -104,8 +115,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
             return pa.RecordBatch.from_pydict(out)
 
         for batch in batches:
-            for first in range(0, len(batch), _TOGETHER):
-                part = batch.slice(first, _TOGETHER)
+            for part in by_size(batch):
                 ids, lengths = encoder.encode_ended(part.column(1), end_id)
                 keys.append(part.column(0))
                 encoded.append(ids)

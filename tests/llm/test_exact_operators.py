@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.fingerprints import RUN, WINDOW, compare_with_edits, fingerprint, run_hashes, winnow
-from ledgerlens.llm.packing import pack_documents, place
+from ledgerlens.llm.packing import by_size, pack_documents, place
 from ledgerlens.llm.sharding import assign_shards, write_shards
 from ledgerlens.llm.text_counts import COUNTS, describe
 from ledgerlens.llm.token_counts import PairMerger, count_tokens
@@ -184,3 +184,12 @@ def test_fingerprints_of_documents_without_a_key(spark):
         half = len(texts[k]) // 2
         edited = texts[k][:len(texts[k]) - half] + texts[after][:half]
         assert got[k].edited_sha256 == sha256(edited.encode()).hexdigest()
+
+
+def test_texts_are_encoded_in_portions_of_bounded_size():
+    texts = ["é" * 300, None, "", "a" * 500, "b" * 5_000, "c", None, *["d" * 90] * 40]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
+    parts = [part.column(1).to_pylist() for part in by_size(batch, limit=1_000)]
+    assert sum(parts, []) == texts
+    assert all(sum(len((text or "").encode()) for text in part[:-1]) <= 1_000 for part in parts)
+    assert not list(by_size(batch.slice(0, 0)))
