@@ -8,6 +8,7 @@ and the runs are looked up. New runs are encoded; the texts' identifiers are put
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from array import array
@@ -27,6 +28,11 @@ LONGEST_KEPT = 40
 _JOINED = 1_000
 
 
+def _strings(column: pa.Array) -> list[str]:
+    """The strings of a column without missing ones, made in one call, which takes a tenth of ``to_pylist``'s time."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _lists(encoded: list[bytes]) -> pa.ListArray:
     """The numbers in each of some byte strings."""
     ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)))]) // 4
@@ -109,13 +115,13 @@ class WordEncoder:
         """
         latin = pc.invert(pc.match_substring_regex(words, "[^\\x{0}-\\x{ff}]"))
         # All words are cut in one call; a line end after each tells them apart and has no identifiers.
-        runs = self.runs_of("".join(f"{word}\n" for word in words.filter(latin).to_pylist()).lower())
+        runs = self.runs_of("\n".join([*_strings(words.filter(latin)), ""]).lower())
         column = pa.array(runs, pa.string()).dictionary_encode()
-        found = _lists(self._fetch(column.dictionary.to_pylist()))
+        found = _lists(self._fetch(_strings(column.dictionary)))
         is_end = pc.equal(column.dictionary, "\n").to_numpy(zero_copy_only=False)
         ends = np.flatnonzero(is_end[column.indices.to_numpy()])
         return _by_turns(latin.to_numpy(zero_copy_only=False), _joined(found, column.indices, np.diff(ends, prepend=-1)),
-                         _lists(self._apart(words.filter(pc.invert(latin)).to_pylist())))
+                         _lists(self._apart(_strings(words.filter(pc.invert(latin))))))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The identifiers of each text; a missing text has none."""
@@ -125,7 +131,7 @@ class WordEncoder:
         words = pc.list_flatten(split).dictionary_encode()
         ids = _joined(self._encode_words(words.dictionary), words.indices, np.diff(split.offsets.to_numpy()))
         return _by_turns(plain.to_numpy(zero_copy_only=False), ids,
-                         _lists(self._apart(texts.filter(pc.invert(plain)).to_pylist())))
+                         _lists(self._apart(_strings(texts.filter(pc.invert(plain))))))
 
 
     def encode_ended(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,5 +145,9 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(name: str) -> WordEncoder:
-    """The worker's encoder for a vocabulary file that was sent to every executor."""
+    """The worker's encoder for a vocabulary file that was sent to every executor.
+
+    Spark runs a task on each core, so the library's own threads, unless asked for, would only get in each other's way.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(SparkFiles.get(name))

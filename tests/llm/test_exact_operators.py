@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from hashlib import sha256
 from zlib import crc32
@@ -193,3 +194,16 @@ def test_texts_are_encoded_in_portions_of_bounded_size():
     assert sum(parts, []) == texts
     assert all(sum(len((text or "").encode()) for text in part[:-1]) <= 1_000 for part in parts)
     assert not list(by_size(batch.slice(0, 0)))
+
+
+def test_known_words_take_no_python_call_each(vocabulary):
+    encoder = WordEncoder(vocabulary)
+    texts = pa.array([" ".join(f"word{i}, and" for i in range(first, 20_000, 4)) for first in range(4)])
+    expected = encoder.encode(texts)
+    calls = []
+    sys.setprofile(lambda frame, event, _: calls.append(frame.f_code.co_name) if event == "call" else None)
+    try:
+        again = encoder.encode(texts)
+    finally:
+        sys.setprofile(None)
+    assert again == expected and len(calls) < 1_000
